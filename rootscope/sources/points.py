@@ -46,3 +46,37 @@ def stored_points(points: DataFrame, measurement: str | None = None,
     return (df.groupBy(*POINT_KEY)
               .agg(latest_copy().alias("value"),
                    F.max("ingested_at").alias("ingested_at")))
+
+
+def hour_span(points: DataFrame) -> tuple:
+    """[first hour, hour after the last) of the points' timestamps, as Python datetimes.
+
+    A single aggregate row reaches the driver; used to default a time range to the whole data.
+    """
+    row = points.agg(F.date_trunc("hour", F.min("ts")).alias("start"),
+                     (F.date_trunc("hour", F.max("ts")) + F.expr("INTERVAL 1 HOUR")).alias("end")
+                     ).first()
+    return row["start"], row["end"]
+
+
+def latest_ingest(points: DataFrame):
+    """The newest ingested_at, the store's own notion of 'now'."""
+    return points.agg(F.max("ingested_at").alias("t")).first()["t"]
+
+
+# Reference SQL (DuckDB) for stored points over the metric_points view.
+STORED_POINTS_SQL = """
+SELECT ts, measurement, field, list_sort(tags) AS tags,
+       arg_max(value, struct_pack(a := ingested_at, b := value)) AS value,
+       max(ingested_at) AS ingested_at
+FROM metric_points
+WHERE value IS NOT NULL AND NOT isnan(value)
+GROUP BY ts, measurement, field, list_sort(tags)
+"""
+
+# DuckDB form of hour_span over metric_points.
+HOUR_SPAN_SQL = """
+SELECT date_trunc('hour', min(ts)) AS span_start,
+       date_trunc('hour', max(ts)) + INTERVAL 1 HOUR AS span_end
+FROM metric_points
+"""
