@@ -81,14 +81,23 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys: list
         elif pd.api.types.is_datetime64_any_dtype(left):
             assert (left.fillna(pd.Timestamp(0)) == right.fillna(pd.Timestamp(0))).all(), col
         else:
-            lv = [None if (v is None or (isinstance(v, float) and pd.isna(v))) else v for v in left]
-            rv = [None if (v is None or (isinstance(v, float) and pd.isna(v))) else v for v in right]
+            lv = [_plain(v) for v in left]
+            rv = [_plain(v) for v in right]
             lv = [list(v) if hasattr(v, "__len__") and not isinstance(v, str) else v for v in lv]
             rv = [list(v) if hasattr(v, "__len__") and not isinstance(v, str) else v for v in rv]
             bad = [i for i, (x, y) in enumerate(zip(lv, rv)) if x != y and not _num_eq(x, y)]
             assert not bad, (col, [(lv[i], rv[i]) for i in bad[:5]])
 
 
+def _plain(v):
+    """None for any missing marker; other values unchanged."""
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if isinstance(v, float) and v != v:
+        return None
+    return v
+
+
 def _num_eq(x, y) -> bool:
     try:
         return int(x) == int(y) and float(x) == float(y)
