@@ -5,11 +5,12 @@ standard deviation of the rows a back to b back inclusive (b + 1 rows, never the
 using the rows that exist: an empty frame gives 0 for both, a one-row frame stddev 0.
 
 Computing ten sliding frames directly makes Spark re-aggregate up to 513 rows per row and frame.
-Instead, (count, mean, M2) statistics of blocks of 2, 4, ..., 512 rows are built by merging each
-block with a lag of itself (Chan, Golub and LeVeque's pairwise update, which stays accurate for
-large counters where running sums of squares would cancel). A frame (2b, b) is the b-row block
-ending b rows back merged with the single row 2b back. Every step is a lag over the same
-partitioning and order, so the plan has one shuffle and one sort, and each row costs O(log 1024).
+Instead, (count, mean, M2) statistics of blocks of 2, 4, ..., 512 rows are built by merging
+blocks with lags of themselves (Chan, Golub and LeVeque's pairwise update, which stays accurate
+for large counters where running sums of squares would cancel). A frame (2b, b) is the b-row
+block ending b rows back merged with the single row 2b back. Every step is a lag over the same
+partitioning and order, so the plan has one shuffle, one sort and five window passes, and each
+row costs O(log 1024).
 
 Very long series are cut into chunks so no series has to fit in one task. Row counts per
 (series, time bucket) decide chunk boundaries; each chunk also receives, as context, whole
@@ -51,11 +52,30 @@ def _merge(n1: Column, m1: Column, q1: Column, n2: Column, m2: Column, q2: Colum
     return n, mean, q
 
 
+def _block(prefix: str) -> tuple[Column, Column, Column]:
+    return F.col(f"{prefix}_n"), F.col(f"{prefix}_m"), F.col(f"{prefix}_q")
+
+
+def _lagged(prefix: str, offset: int, w) -> tuple[Column, Column, Column]:
+    """Statistics of a block `offset` rows back; an absent block is empty."""
+    return (F.coalesce(F.lag(f"{prefix}_n", offset).over(w), F.lit(0).cast("long")),
+            F.coalesce(F.lag(f"{prefix}_m", offset).over(w), F.lit(0.0)),
+            F.coalesce(F.lag(f"{prefix}_q", offset).over(w), F.lit(0.0)))
+
+
+def _columns(prefix: str, stats) -> dict[str, Column]:
+    n, m, q = stats
+    return {f"{prefix}_n": n, f"{prefix}_m": m, f"{prefix}_q": q}
+
+
 def lag_band_stats(df: DataFrame, partition_cols: Sequence[str], order_col: str, x: str,
                    prefix: str) -> DataFrame:
     """Add the 20 frame statistics of column x (nulls are skipped) and history_rows.
 
-    history_rows is the number of earlier rows in the partition, at most 1,024.
+    history_rows is the number of earlier rows in the partition, at most 1,024. Blocks grow
+    four-fold per window pass (B2 and B4 from single rows, B8 and B16 from B4, B32 and B64 from
+    B16, B128 and B256 from B64), so five passes cover every frame; the 512-row block of the
+    longest frame is two lags of B256 taken in the final pass.
     """
     w = Window.partitionBy(*partition_cols).orderBy(order_col)
     xs = F.col(x)
@@ -66,30 +86,25 @@ def lag_band_stats(df: DataFrame, partition_cols: Sequence[str], order_col: str,
         "_b1_q": F.lit(0.0),
         "history_rows": F.least(F.row_number().over(w) - 1, F.lit(LOOKBACK)).cast("int"),
     })
-    size = 1
-    while size < 512:
-        nxt = size * 2
-        prev_n = F.coalesce(F.lag(f"_b{size}_n", size).over(w), F.lit(0).cast("long"))
-        prev_m = F.coalesce(F.lag(f"_b{size}_m", size).over(w), F.lit(0.0))
-        prev_q = F.coalesce(F.lag(f"_b{size}_q", size).over(w), F.lit(0.0))
-        n, m, q = _merge(F.col(f"_b{size}_n"), F.col(f"_b{size}_m"), F.col(f"_b{size}_q"),
-                         prev_n, prev_m, prev_q)
-        df = df.withColumns({f"_b{nxt}_n": n, f"_b{nxt}_m": m, f"_b{nxt}_q": q})
-        size = nxt
+    for small, mid, big in ((1, 2, 4), (4, 8, 16), (16, 32, 64), (64, 128, 256)):
+        mid_stats = _merge(*_block(f"_b{small}"), *_lagged(f"_b{small}", small, w))
+        far = _merge(*_lagged(f"_b{small}", 2 * small, w), *_lagged(f"_b{small}", 3 * small, w))
+        df = df.withColumns(_columns(f"_b{mid}", mid_stats))
+        df = df.withColumns(_columns(f"_b{big}", _merge(*_block(f"_b{mid}"), *far)))
     out = {}
     for a, b in FRAMES:
-        blk_n = F.coalesce(F.lag(f"_b{b}_n", b).over(w), F.lit(0).cast("long"))
-        blk_m = F.coalesce(F.lag(f"_b{b}_m", b).over(w), F.lit(0.0))
-        blk_q = F.coalesce(F.lag(f"_b{b}_q", b).over(w), F.lit(0.0))
+        if b == 512:
+            blk = _merge(*_lagged("_b256", 512, w), *_lagged("_b256", 768, w))
+        else:
+            blk = _lagged(f"_b{b}", b, w)
         one = F.lag(xs, a).over(w)
         one_n = F.when(one.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
         one_m = F.coalesce(one.cast("double"), F.lit(0.0))
-        n, m, q = _merge(blk_n, blk_m, blk_q, one_n, one_m, F.lit(0.0))
-        out[f"_f{a}_n"], out[f"_f{a}_m"], out[f"_f{a}_q"] = n, m, q
+        out.update(_columns(f"_f{a}", _merge(*blk, one_n, one_m, F.lit(0.0))))
     df = df.withColumns(out)
     final = {}
     for a, b in FRAMES:
-        n, m, q = F.col(f"_f{a}_n"), F.col(f"_f{a}_m"), F.col(f"_f{a}_q")
+        n, m, q = _block(f"_f{a}")
         final[f"{prefix}_{a}_{b}_stddev"] = F.when(
             n > 1, F.sqrt(F.greatest(q, F.lit(0.0)) / (n - 1))).otherwise(F.lit(0.0))
         final[f"{prefix}_{a}_{b}_mean"] = F.when(n > 0, m).otherwise(F.lit(0.0))
