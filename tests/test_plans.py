@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from rootscope.operators import buckets, scans
 from rootscope.operators.features import backfill_features
 from rootscope.operators.ingest import ingest_points
 from rootscope.operators.scoring import score_values
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    """Cached DataFrames from other tests would replace scans in the plans checked here."""
+    spark.catalog.clearCache()
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
