@@ -6,8 +6,8 @@ its series: the values of the metric's declared tag keys in catalog order. Sever
 can map to one (series, ts) when the collector tags more finely than the catalog declares; they
 are averaged, and n_points says how many there were.
 
-Both folds run after a single shuffle on (measurement, field, series_key, ts): the raw-point key
-determines the series key, so hash partitioning on the coarser key also clusters the finer one.
+Both folds run after a single shuffle on (measurement, field, ts), which is part of both the
+raw-point key and the normalized key, so hash partitioning on it clusters both groupings.
 """
 
 from __future__ import annotations
@@ -59,7 +59,10 @@ def normalize_points(points: DataFrame, catalog: DataFrame) -> DataFrame:
     Columns: measurement, field, series_key, tags, ts, value (mean of the raw points mapped
     here), n_points.
     """
-    rows = tracked_rows(points, catalog).where(usable_value("value"))
+    # (measurement, field, ts) is part of both fold keys, so one shuffle on it serves both, and
+    # the per-row tag work below runs after the shuffle, spread over its partitions.
+    rows = (tracked_rows(points, catalog).where(usable_value("value"))
+            .repartition("measurement", "field", "ts"))
     tags = canonical_tags("tags")
     values = declared_values(tags, F.col("tag_keys"))
     rows = rows.select(
@@ -67,7 +70,6 @@ def normalize_points(points: DataFrame, catalog: DataFrame) -> DataFrame:
         tags.alias("tag_set"),
         series_key(values).alias("series_key"),
         declared_label(F.col("tag_keys"), values).alias("tags"))
-    rows = rows.repartition("measurement", "field", "series_key", "ts")
     raw = (rows.groupBy("measurement", "field", "series_key", "ts", "tag_set")
                .agg(latest_copy().alias("value"), F.first("tags").alias("tags")))
     return (raw.groupBy("measurement", "field", "series_key", "ts")

@@ -31,7 +31,7 @@ def test_features_one_shuffle_one_sort(spark, small_dir):
 
 def test_ingest_one_shuffle_for_both_folds(spark, small_dir):
     text = plan(ingest_points(spark, small_dir))
-    point_shuffles = re.findall(r"Exchange hashpartitioning\(measurement#\d+, field#\d+, series_key", text)
+    point_shuffles = re.findall(r"Exchange hashpartitioning\(measurement#\d+, field#\d+, ts#", text)
     assert len(point_shuffles) == 1, text
 
 
