@@ -210,3 +210,24 @@ def choose_model(value_models: DataFrame, change_models: DataFrame) -> DataFrame
     v_num = vv.isNotNull() & ~F.isnan(vv)
     pick = F.when(c_num & (~v_num | (cv > vv)), F.lit("change")).otherwise(F.lit("value"))
     return both.select(*METRIC, "value_holdout_r2adj", "change_holdout_r2adj", pick.alias("chosen"))
+
+
+def register_models(models: DataFrame, path: str) -> None:
+    """Append model rows (accepted or not) to the versioned models table."""
+    models.select(*MODEL_COLUMNS).write.mode("append").parquet(path)
+
+
+def load_models(spark: SparkSession, path: str) -> DataFrame:
+    """The models table, every version; scoring picks each metric's latest accepted one."""
+    return spark.read.schema(MODELS_TABLE).parquet(path)
+
+
+def retrain(spark: SparkSession, features: DataFrame, path: str) -> DataFrame:
+    """Train the next version of every metric's model and register it; returns the new rows."""
+    from rootscope.sources.sinks import path_exists
+    from rootscope.session import cut_lineage
+
+    previous = load_models(spark, path) if path_exists(spark, path) else None
+    new = cut_lineage(train_models(features, previous=previous))
+    register_models(new, path)
+    return new

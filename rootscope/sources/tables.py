@@ -186,3 +186,27 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
         check_schema(df.schema, expected, name)
         df = df.select(*[f.name for f in expected.fields])
     return df
+
+
+def load_typed(df: DataFrame, keep_strings: bool = True) -> DataFrame:
+    """Stored feature or score rows with checked types.
+
+    Long, integer, double and string columns stay as they are (timestamps and dates too);
+    decimals become doubles; any other type is an error naming the column.
+    """
+    out = []
+    for f in df.schema.fields:
+        dt = f.dataType
+        if isinstance(dt, T.DecimalType):
+            out.append(df[f.name].cast("double").alias(f.name))
+        elif isinstance(dt, (T.LongType, T.IntegerType, T.DoubleType, T.TimestampType, T.DateType,
+                             T.TimestampNTZType)) or (keep_strings and isinstance(dt, T.StringType)):
+            out.append(df[f.name])
+        else:
+            raise SchemaMismatch(f"column {f.name} has unsupported type {dt.simpleString()}")
+    return df.select(*out)
+
+
+def load_features(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored features table and check its column types."""
+    return load_typed(spark.read.parquet(path))
