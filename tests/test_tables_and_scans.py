@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from rootscope.operators import scans
 from rootscope.operators.ingest import ingest_points
