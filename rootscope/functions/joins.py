@@ -2,7 +2,13 @@
 
 Dimension tables here (catalog, thresholds, models, alert rows) are small in practice, but
 nothing in the schema bounds them. broadcast_if_small counts the rows first and falls back to
-a shuffle join when the side is larger than the limit.
+a shuffle join when the side is larger than the limit; it is meant for stored or materialised
+inputs, where counting is cheap.
+
+Small sides derived inside a plan (per-day carries, report bins, cut-off times) are joined
+without a hint: adaptive execution measures them when their shuffle stage finishes and turns
+the join into a broadcast only when they are under spark.sql.adaptive.autoBroadcastJoinThreshold,
+so the size check comes free instead of re-running the upstream plan to count.
 """
 
 from __future__ import annotations

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from rootscope.functions.joins import broadcast_if_small
 from rootscope.functions.quantiles import exact_median
 from rootscope.functions.tags import tag_value
-from rootscope.sources.points import (POINT_KEY, STORED_POINTS_SQL, HOUR_SPAN_SQL, hour_span,
-                                      latest_copy, usable_value, with_canonical_tags)
+from rootscope.sources.points import (STORED_POINTS_SQL, HOUR_SPAN_SQL, fold_copies,
+                                      hour_span, usable_value)
 from rootscope.sources.tables import read_table
 
 
@@ -32,8 +32,7 @@ def _in_range(points: DataFrame, start, end) -> DataFrame:
 def _stored(points: DataFrame, measurement: str, field: str, start, end) -> DataFrame:
     raw = points.where((F.col("measurement") == F.lit(measurement))
                        & (F.col("field") == F.lit(field)))
-    raw = with_canonical_tags(_in_range(raw, start, end).where(usable_value("value")))
-    return raw.groupBy(*POINT_KEY).agg(latest_copy().alias("value"))
+    return fold_copies(_in_range(raw, start, end).where(usable_value("value")))
 
 
 def bucket_start(ts: Column, step: Column | int) -> Column:
@@ -121,7 +120,7 @@ def dashboard_panels(points: DataFrame, panels: DataFrame, start, end) -> DataFr
     raw = _in_range(points, start, end).where(usable_value("value"))
     # metrics has no more rows than the size-checked panel list.
     raw = raw.join(F.broadcast(metrics), ["measurement", "field"], "left_semi")
-    stored = with_canonical_tags(raw).groupBy(*POINT_KEY).agg(latest_copy().alias("value"))
+    stored = fold_copies(raw)
     rows = stored.join(panels, ["measurement", "field"], "inner").select(
         "panel_id", "agg", "fill", "step",
         bucket_start(F.col("ts"), F.col("step")).alias("bucket"),

@@ -31,6 +31,17 @@ def latest_copy(value: str = "value") -> Column:
     return F.max_by(F.col(value), F.struct(F.col("ingested_at"), F.col(value)))
 
 
+def fold_copies(rows: DataFrame) -> DataFrame:
+    """One row per raw point from usable rows: the latest copy's value and arrival time.
+
+    Rows are hash-partitioned on (measurement, field, ts), part of the point key, so the fold
+    needs no further shuffle and the tag canonicalisation runs after the shuffle, in parallel.
+    """
+    shuffled = rows.repartition("measurement", "field", "ts")
+    return (with_canonical_tags(shuffled).groupBy(*POINT_KEY)
+            .agg(latest_copy().alias("value"), F.max("ingested_at").alias("ingested_at")))
+
+
 def stored_points(points: DataFrame, measurement: str | None = None,
                   field: str | None = None) -> DataFrame:
     """Usable, de-duplicated points: ts, measurement, field, tags (canonical), value, ingested_at.
@@ -42,10 +53,7 @@ def stored_points(points: DataFrame, measurement: str | None = None,
         df = df.where(F.col("measurement") == F.lit(measurement))
     if field is not None:
         df = df.where(F.col("field") == F.lit(field))
-    df = with_canonical_tags(df.where(usable_value("value")))
-    return (df.groupBy(*POINT_KEY)
-              .agg(latest_copy().alias("value"),
-                   F.max("ingested_at").alias("ingested_at")))
+    return fold_copies(df.where(usable_value("value")))
 
 
 def hour_span(points: DataFrame) -> tuple:
