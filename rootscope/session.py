@@ -58,8 +58,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def cut_lineage(df):
     """Materialise a DataFrame that later steps read more than once.
 
-    A reliable checkpoint writes to the shared storage root, so a lost executor costs a
-    re-read rather than a recomputation of the whole upstream plan.
+    The rows are written once as a Parquet table in a new folder under the shared storage root
+    and read back, so a lost executor costs a re-read rather than a recomputation of the whole
+    upstream plan. (An eager Dataset.checkpoint of an unpersisted plan would compute it twice:
+    once to count, once to write.)
     """
-    storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "materialised")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
