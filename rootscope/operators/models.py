@@ -129,7 +129,7 @@ def _fit_one(rows: DataFrame, metric: tuple[str, str], inputs: list[str], reg: f
 
 def fit_models(rows: DataFrame, inputs: Sequence[str], reg: float = REG_PARAM,
                alpha: float = ELASTIC_NET, max_iter: int = MAX_ITER,
-               parallelism: int = 4) -> DataFrame:
+               parallelism: int = 8) -> DataFrame:
     """Fit one model per metric present in rows; a metric whose fit fails gets null weights."""
     spark = rows.sparkSession
     inputs = list(inputs)
