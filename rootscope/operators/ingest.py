@@ -141,3 +141,37 @@ SELECT measurement, field, series_key, tags, ts, avg(value) AS value, count(*) A
 FROM folded
 GROUP BY measurement, field, series_key, tags, ts
 """
+
+
+def quarantine_summary(points: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per tracked measurement, field and hour: rows quarantined for a null or a NaN value."""
+    bad = quarantine(points, catalog)
+    return (bad.groupBy("measurement", "field", F.date_trunc("hour", "ts").alias("hour"))
+               .agg(F.sum(F.when(F.col("reason") == "null value", 1).otherwise(0)).cast("long")
+                     .alias("n_null"),
+                    F.sum(F.when(F.col("reason") == "NaN value", 1).otherwise(0)).cast("long")
+                     .alias("n_nan"),
+                    F.count(F.lit(1)).alias("n_rows")))
+
+
+def quarantine_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined rows of every tracked metric, counted per hour and reason."""
+    return quarantine_summary(read_table(spark, source_dir, "metric_points"),
+                              read_table(spark, source_dir, "metric_catalog"))
+
+
+# Reference SQL (DuckDB) for quarantine_summary.
+QUARANTINE_SUMMARY_SQL = """
+WITH tracked AS (
+  SELECT DISTINCT m.name AS measurement, m.value_field AS field
+  FROM (SELECT unnest(measurements) AS m FROM metric_catalog)
+  WHERE m.name IS NOT NULL AND m.value_field IS NOT NULL
+)
+SELECT p.measurement, p.field, date_trunc('hour', p.ts) AS hour,
+       count(*) FILTER (WHERE p.value IS NULL) AS n_null,
+       count(*) FILTER (WHERE p.value IS NOT NULL AND isnan(p.value)) AS n_nan,
+       count(*) AS n_rows
+FROM metric_points p JOIN tracked t ON t.measurement = p.measurement AND t.field = p.field
+WHERE p.value IS NULL OR isnan(p.value)
+GROUP BY 1, 2, 3
+"""
