@@ -34,15 +34,16 @@ times = st.lists(st.integers(min_value=0, max_value=60), max_size=12, unique=Tru
 
 @settings(max_examples=20, deadline=None,
           suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(breaches=times, resolutions=st.lists(st.integers(min_value=0, max_value=60), max_size=8))
-def test_episodes_random(spark, breaches, resolutions):
+@given(breaches=times, resolutions=st.lists(st.integers(min_value=0, max_value=60), max_size=8),
+       chunk=st.sampled_from([5, 11, 86_400]))
+def test_episodes_random(spark, breaches, resolutions, chunk):
     base = datetime(2024, 1, 1)
     unblocked = spark.createDataFrame(
         [(1, base + timedelta(seconds=s), 500.0, 5) for s in breaches],
         "threshold_id long, sample_time timestamp, value double, run_length long")
     res = spark.createDataFrame([(1, base + timedelta(seconds=s)) for s in resolutions],
                                 "threshold_id long, resolved timestamp")
-    out = alerts.alerts_with_resolutions(unblocked, res).orderBy("episode").toPandas()
+    out = alerts.alerts_with_resolutions(unblocked, res, chunk).orderBy("episode").toPandas()
     trig = [int((t - base).total_seconds()) for t in out["triggered"]]
     resolved = [None if r is None or str(r) == "NaT" else int((r - base).total_seconds())
                 for r in out["resolved"]]
