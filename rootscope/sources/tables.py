@@ -179,7 +179,13 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one stored table, checking its schema from the file footers before any data is read."""
+    """Read one stored table, checking its schema from the file footers before any data is read.
+
+    All times in these tables are UTC, and hour, minute and date truncation and ISO text must
+    follow UTC too, so the session time zone is pinned to UTC here.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(source_dir, name))
     expected = SCHEMAS.get(name)
     if expected is not None:
