@@ -119,20 +119,12 @@ class Archive:
             data = self.block(at, min(BLOCK_BYTES, end - at) + len(MAGIC) - 1)
             found = data.find(MAGIC)
             while found >= 0:
-                if self.is_record(at + found) and self.is_followed(at + found):
+                if self.is_record(at + found):
                     return at + found
                 found = data.find(MAGIC, found + 1)
             at += min(BLOCK_BYTES, end - at)
         return None
 
-    def is_followed(self, at: int) -> bool:
-        """Whether the member is whole and a record or the end follows: not so inside a stored payload."""
-        try:
-            after = self.member(at)[1]
-        except (zlib.error, EOFError):
-            return False
-        return after == self.size or self.is_record(after)
-
     def records(self, start: int, end: int) -> Iterator[tuple[int, bytes]]:
         """Place and text of every record that starts from start to before end."""
         at = self.next_record(start, end)
@@ -165,7 +157,8 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
 
     Columns: path, position, record_type, record_id, target_uri, refers_to, payload (null for
     revisits), payload_bytes and payload_digest (for revisits as their headers state them). Bytes that
-    belong to no record are passed over; an empty file has no records.
+    belong to no record are passed over; an empty file has no records. Records inside a payload are not
+    read, unless the archive holds them without compression and a range begins before them.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
