@@ -15,19 +15,23 @@ from rootscope.functions.joins import broadcast_if_small
 from rootscope.session import cut_lineage
 
 WINDOW_WORDS = 10
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def words_of(text: Column) -> Column:
-    """Words of letters, digits and non-ASCII characters, with A-Z as a-z; none in a null text."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), CAPITALS, CAPITALS.lower())
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+    """Words of letters, digits and non-ASCII characters; none in a null text."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
+
+
+def small_letters(text: Column) -> Column:
+    """A-Z as a-z; other capitals stay."""
+    return F.translate(text, CAPITALS, CAPITALS.lower())
 
 
 def item_windows(benchmark: DataFrame, size: int) -> DataFrame:
     """Each distinct window (phrase, length) and the item_ids that have it; a short item is one window."""
-    words = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where("size(words) > 0")
+    words = benchmark.select("item_id", words_of(small_letters(F.col("text"))).alias("words")).where("size(words) > 0")
     start = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1))))
     return (words.withColumn("start", start)
             .select("item_id", F.slice("words", F.col("start"), size).alias("window"))
@@ -36,12 +40,15 @@ def item_windows(benchmark: DataFrame, size: int) -> DataFrame:
 
 
 def _anchors(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """For each window that can occur, its rarest word over all documents and where it stands in it."""
-    vocabulary = windows.select(F.explode("window").alias("word")).distinct()
-    counts = (docs.select(F.explode(words_of(F.col("text"))).alias("word"))
+    """For each window that can occur, its rarest word over all documents and where it stands in it.
+
+    Here words match in any case, which is quicker to find out and adds a few places to verify.
+    """
+    vocabulary = windows.select(F.explode("window").alias("word")).select(F.lower("word").alias("word")).distinct()
+    counts = (docs.select(F.explode(words_of(F.lower("text"))).alias("word"))
               .join(broadcast_if_small(vocabulary), "word").groupBy("word").agg(F.count("*").alias("n")))
     return (windows.select("phrase", "length", "items", F.posexplode("window").alias("at", "word"))
-            .join(counts, "word", "left").groupBy("phrase", "length", "items")
+            .withColumn("word", F.lower("word")).join(counts, "word", "left").groupBy("phrase", "length", "items")
             .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "at")).alias("rarest"))
             .where("rarest.n > 0").select("phrase", "length", "items", "rarest.word", "rarest.at"))
 
@@ -55,7 +62,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
     of docs that repeat a doc_id, or have none, are judged by their own texts.
     """
     anchors = cut_lineage(_anchors(docs, cut_lineage(item_windows(benchmark, window_words))))
-    words = docs.select("doc_id", words_of(F.col("text")).alias("words"))
+    words = docs.select("doc_id", words_of(F.lower("text")).alias("words"))
     start = F.col("pos") - F.col("at")
     places = (words.select("doc_id", F.size("words").alias("n_words"), F.posexplode("words").alias("pos", "word"))
               .join(broadcast_if_small(anchors), "word")
@@ -65,7 +72,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
     joined = (docs.select(F.struct(*docs.columns).alias("doc"))
               .join(places, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left")
               .select("doc", "places", words_of(F.col("doc.text")).alias("words")))
-    stands = F.filter("places", lambda p: F.array_join(F.slice("words", p["start"] + 1, p["length"]), " ") == p["phrase"])
+    phrase = lambda p: small_letters(F.array_join(F.slice("words", p["start"] + 1, p["length"]), " "))
+    stands = F.filter("places", lambda p: phrase(p) == p["phrase"])
     covered = F.flatten(F.transform("found", lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1)))
     return (joined.select("doc", F.size("words").alias("n_words"), F.coalesce(stands, F.array()).alias("found"))
             .select("doc", F.struct(F.col("n_words").cast("long").alias("n_words"),
