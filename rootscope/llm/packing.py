@@ -12,6 +12,7 @@ import base64
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -32,7 +33,7 @@ END_OF_DOCUMENT = 1
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE_RUN = re.compile(r" \s")
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 
 
 class Tokenizer(dict):
@@ -50,13 +51,13 @@ class Tokenizer(dict):
                                      special_tokens=SPECIAL_TOKENS)
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.whole(" " + word)
+        ids = array("I", self.bpe.encode_ordinary(" " + word)).tobytes()
         if len(self) < CACHED_WORDS and len(word) < 40:
             self[word] = ids
         return ids
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.bpe.encode(text, allowed_special="all"), "<u4").tobytes()
+        return array("I", self.bpe.encode(text, allowed_special="all")).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""

@@ -53,7 +53,7 @@ class QualityModel:
 
 
 def fit_preferences(features: np.ndarray, good: np.ndarray, seed: int = 8) -> QualityModel:
-    """Fit on pairs of a good and a bad row; without both kinds every row scores as the only kind."""
+    """Fit on pairs of a good and a bad row; without both kinds every row scores as the only kind, or as good."""
     width = features.shape[1]
     if good.all() or not good.any():
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -1.0 if good.all() else 1.0)
