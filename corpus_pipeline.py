@@ -35,7 +35,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
-    hits = benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    # Stored first: a filter pushed below the search would split each text again for every match.
+    hits = cut_lineage(benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
     return hits.where("hits.n_hit = 0").select("doc.*")
 
 
