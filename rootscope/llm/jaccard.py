@@ -23,7 +23,7 @@ from rootscope.llm.hashing import mix, shingle_hashes, word_hashes
 from rootscope.session import cut_lineage
 
 WORD_SLOTS = 1 << 18
-BITMAP_BITS = 2048
+BITMAP_BITS = 8192
 LEAF_SETS = 16
 BLOCK_SETS = 2000
 NO_ID = -(2**63)
