@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 from rootscope.functions.joins import broadcast_if_small
 from rootscope.functions.tags import (canonical_tags, declared_label, declared_values,
                                       series_key)
+from rootscope.session import scratch_path
 from rootscope.sources.catalog import tracked_metrics
 from rootscope.sources.points import latest_copy, usable_value
-from rootscope.sources.sinks import upsert, with_date, write_partitioned
+from rootscope.sources.sinks import append_new, upsert, with_date
 from rootscope.sources.tables import read_table
 
 SERIES = ["measurement", "field", "series_key"]
@@ -90,18 +91,24 @@ def run_ingest(spark: SparkSession, points: DataFrame, catalog: DataFrame,
                table_root: str) -> DataFrame:
     """Validate, quarantine and upsert normalized points under table_root.
 
-    Writes table_root/quarantine (appended, partitioned by date and measurement) and upserts
+    Writes table_root/quarantine (rows not there yet, partitioned by date and measurement) and upserts
     table_root/points (partitioned by date and measurement). Rerunning with the same rows or
     a superset leaves one row per key. Returns the points table as stored.
     """
     bad = with_date(quarantine(points, catalog))
-    write_partitioned(bad, f"{table_root}/quarantine", ["date", "measurement"], mode="append")
+    append_new(bad, f"{table_root}/quarantine", ["date", "measurement"])
     normalized = with_date(normalize_points(points, catalog))
     upsert(spark, normalized, f"{table_root}/points", SERIES + ["ts"],
            ["date", "measurement"], POINTS_TABLE)
     return spark.read.schema(POINTS_TABLE).parquet(f"{table_root}/points")
 
 
+def ingest_points_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the stored raw points into new tables, and return the points table."""
+    points, catalog = (read_table(spark, source_dir, name) for name in ("metric_points", "metric_catalog"))
+    return run_ingest(spark, points, catalog, scratch_path(spark, "ingest")).select(*POINT_COLUMNS)
+
+
 # Reference SQL (DuckDB dialect) for the normalized points, used by the tests as an
 # independent statement of the same rules over the metric_points and metric_catalog views.
 NORMALIZED_POINTS_SQL = """

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rootscope.functions.tags import tag_set_label
+from rootscope.session import scratch_path
 from rootscope.sources.points import STORED_POINTS_SQL, stored_points
-from rootscope.sources.sinks import with_date, write_partitioned
+from rootscope.sources.sinks import with_date, store_partitioned
 from rootscope.sources.tables import read_table
 
 ROLLUP_COLUMNS = ["measurement", "field", "tags", "minute", "min", "max", "mean", "n", "last"]
@@ -47,14 +48,14 @@ def rollup_series(points: DataFrame) -> DataFrame:
     return rollup_minutes(stored_points(points))
 
 
-def write_rollup(rollup: DataFrame, path: str) -> None:
+def write_rollup(rollup: DataFrame, path: str) -> DataFrame:
     """Store rollups partitioned by date and measurement, replacing the partitions written."""
-    write_partitioned(with_date(rollup, "minute"), path, ["date", "measurement"], mode="overwrite")
+    return store_partitioned(with_date(rollup, "minute"), path, ["date", "measurement"]).drop("date")
 
 
 def rollup_series_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Minute rollups over all stored points."""
-    return rollup_series(read_table(spark, source_dir, "metric_points"))
+    """Write the minute rollups of all stored points as a table, and return it."""
+    return write_rollup(rollup_series(read_table(spark, source_dir, "metric_points")), scratch_path(spark, "rollup"))
 
 
 # Reference SQL (DuckDB) for rollup_series.

@@ -35,7 +35,8 @@ def score(features: DataFrame, models: DataFrame, label: str = "value",
           inputs: Sequence[str] | None = None) -> DataFrame:
     """Feature rows of metrics with an accepted model, with prediction, mae, error, model_version."""
     inputs = list(inputs or feature_names("value"))
-    chosen = broadcast_if_small(latest_accepted(models))
+    # A model whose weights do not match the inputs must not stop the other metrics.
+    chosen = broadcast_if_small(latest_accepted(models.where(F.size("coefficients") == len(inputs))))
     joined = features.join(chosen, METRIC, "inner")
     pred = predict_expr(inputs)
     return (joined.withColumn("prediction", pred)

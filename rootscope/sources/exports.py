@@ -24,6 +24,10 @@ def read_exports_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SERIES_EXPORTS).option("multiLine", "true").json(path)
 
 
+#: Decimal numbers; a cast alone would also read suffixes and hexadecimal digits.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$|^\s*(?i:nan|[+-]?inf(inity)?)\s*$"
+
+
 def flatten_exports(exports: DataFrame) -> DataFrame:
     """One row per (export, series, values row, column after the first); bad times are dropped."""
     series = exports.select("export_id", F.posexplode("series").alias("series_index", "s"))
@@ -33,6 +37,7 @@ def flatten_exports(exports: DataFrame) -> DataFrame:
                             F.greatest(F.size(F.col("s.columns")) - 1, F.lit(0)))
     cells = rows.select("export_id", "series_index", "row_index", "s", "row",
                         F.posexplode(value_columns).alias("j", "field"))
+    cell = F.get(F.col("row"), F.col("j") + 1)
     out = cells.select(
         "export_id", "series_index", "row_index", "field",
         F.col("s.name").alias("measurement"),
@@ -40,20 +45,26 @@ def flatten_exports(exports: DataFrame) -> DataFrame:
                                  F.array().cast("array<struct<key:string,value:string>>")))
          .alias("tags"),
         parse_iso_utc(F.get(F.col("row"), 0)).alias("ts"),
-        F.get(F.col("row"), F.col("j") + 1).try_cast("double").alias("value"))
+        F.when(cell.rlike(NUMBER), cell.try_cast("double")).alias("value"))
     return out.where(F.col("ts").isNotNull()).select(*EXPORT_POINT_COLUMNS)
 
 
-def append_export_points(points: DataFrame, path: str) -> None:
-    """Append flattened export rows to a points table partitioned by date and measurement."""
-    from rootscope.sources.sinks import with_date, write_partitioned
+def append_export_points(points: DataFrame, path: str) -> DataFrame:
+    """Append flattened export rows to a points table partitioned by date, and return the table.
 
-    write_partitioned(with_date(points), path, ["date", "measurement"], mode="append")
+    measurement stays a plain column, since a partition value cannot tell "" from null.
+    """
+    from rootscope.sources.sinks import store_partitioned, with_date
+
+    return store_partitioned(with_date(points), path, ["date"], mode="append").drop("date")
 
 
 def import_series_exports_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flattened rows of every stored export."""
-    return flatten_exports(read_table(spark, source_dir, "series_exports"))
+    """Append the flattened rows of every stored export to a new points table, and return it."""
+    from rootscope.session import scratch_path
+
+    return append_export_points(flatten_exports(read_table(spark, source_dir, "series_exports")),
+                                scratch_path(spark, "export-points"))
 
 
 # Reference SQL (DuckDB) for the flattened exports.

@@ -49,14 +49,30 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       mode: str = "append") -> None:
-    """Write rows clustered by their partition values, one file set per partition."""
-    (df.repartition(*partition_cols)
+    """Write rows clustered by their partition values; large partitions spread over several tasks."""
+    (df.hint("rebalance", *partition_cols)
        .write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
        .parquet(path))
 
 
+def store_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
+                      mode: str = "overwrite") -> DataFrame:
+    """Write rows by partition and return the table's rows as stored."""
+    write_partitioned(df, path, partition_cols, mode)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+def append_new(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Append the rows that the table does not hold yet, so a repeated batch adds nothing."""
+    existing = read_partitioned(rows.sparkSession, path, rows.schema)
+    if existing is not None:
+        touched = rows.select(*partition_cols).distinct()
+        rows = rows.exceptAll(existing.join(touched, list(partition_cols), "left_semi").select(rows.columns))
+    write_partitioned(rows, path, partition_cols)
+
+
 def upsert(spark: SparkSession, new_rows: DataFrame, path: str, keys: Sequence[str],
            partition_cols: Sequence[str], schema: T.StructType) -> None:
     """Insert or replace rows by key. new_rows must hold each key once and all schema columns.

@@ -42,18 +42,16 @@ def test_change_features_match_sql(spark, small_dir):
     assert_frames_match(got, want, KEY, rtol=1e-6, atol=1e-6)
 
 
-def test_two_equal_series_worked_values(spark):
-    """Five points 1 s apart per series, values 10001·i: frames (2,1), (4,2), (8,4)."""
-    rows = []
-    for key in ('["a","b"]', '["c","d"]'):
-        for i in range(1, 6):
-            rows.append(("m", "v", key, "", datetime(2017, 12, 4, 12, 3, i), 10001.0 * i))
+def test_short_series_worked_values(spark):
+    """Five points a minute apart in one of two series: frames (2,1), (4,2), (8,4)."""
+    rows = [("queue", "depth", key, "", datetime(2023, 3, 9, 22, 50 + i), scale * value)
+            for key, scale in (('["north"]', 1.0), ('["south"]', 7.0)) for i, value in enumerate([4, 8, 6, 2, 10])]
     df = spark.createDataFrame(rows, "measurement string, field string, series_key string, "
                                      "tags string, ts timestamp, value double")
-    got = backfill_features(df).where(F.col("series_key") == '["a","b"]').orderBy("ts").toPandas()
-    assert list(got["value_2_1_mean"]) == [0, 10001, 15001.5, 25002.5, 35003.5]
-    assert list(got["value_4_2_mean"]) == [0, 0, 10001, 15001.5, 20002]
-    assert list(got["value_8_4_mean"]) == [0, 0, 0, 0, 10001]
-    assert abs(got["value_2_1_stddev"][2] - 7071.7749) < 1e-3
-    assert abs(got["value_4_2_stddev"][4] - 10001) < 1e-9
+    got = backfill_features(df).where(F.col("series_key") == '["north"]').orderBy("ts").toPandas()
+    assert list(got["value_2_1_mean"]) == [0, 4, 6, 7, 4]
+    assert list(got["value_4_2_mean"]) == [0, 0, 4, 6, 6]
+    assert list(got["value_8_4_mean"]) == [0, 0, 0, 0, 4]
+    assert abs(got["value_2_1_stddev"][2] - 8 ** 0.5) < 1e-9
+    assert abs(got["value_4_2_stddev"][4] - 2) < 1e-9
     assert list(got["history_rows"]) == [0, 1, 2, 3, 4]

@@ -16,14 +16,14 @@ from rootscope.sources.tables import SchemaMismatch, load_typed
 from rootscope.sources.catalog import tracked_metrics
 from rootscope.sources.tables import read_table
 
-BASE = datetime(2017, 12, 4, 12, 3, 0)
+BASE = datetime(2024, 2, 29, 8, 15, 0)
 
 
 @pytest.fixture(scope="module")
 def stored(spark):
-    """Five stored points one second apart, values 1, 2, 3, 4.5, 5."""
-    rows = [("m", "v", '["a","b"]', "k1: a, k2: b", BASE + timedelta(seconds=i), v)
-            for i, v in zip(range(1, 6), [1.0, 2.0, 3.0, 4.5, 5.0])]
+    """Five stored points one second apart, values 7, 3.5, 9.25, 0.5, 6."""
+    rows = [("m", "v", '["north","7"]', "zone: north, rack: 7", BASE + timedelta(seconds=i), v)
+            for i, v in zip(range(1, 6), [7.0, 3.5, 9.25, 0.5, 6.0])]
     return spark.createDataFrame(rows, "measurement string, field string, series_key string, "
                                        "tags string, ts timestamp, value double")
 
@@ -48,12 +48,23 @@ def test_latest_n(stored):
 
 
 def test_scan_after_cursor(spark, stored):
-    cursors = spark.createDataFrame([("m", "v", '["a","b"]', BASE + timedelta(seconds=3))],
+    cursors = spark.createDataFrame([("m", "v", '["north","7"]', BASE + timedelta(seconds=3))],
                                     "measurement string, field string, series_key string, last_ts timestamp")
     assert _secs(scans.scan_after_cursor(stored, cursors)) == [4, 5]
     assert _secs(scans.scan_after_cursor(stored, cursors.limit(0))) == [1, 2, 3, 4, 5]
 
 
+def test_scan_since_cursors(spark, stored):
+    catalog = spark.createDataFrame(
+        [(1, "h", 1, "d", [("m", ["zone"], "v"), ("m", [], "other")])],
+        "source_id long, host string, port int, db string, "
+        "measurements array<struct<name: string, partitions: array<string>, value_field: string>>")
+    cursors = spark.createDataFrame([("m", "v", BASE + timedelta(seconds=64)), ("M", "v", BASE)],
+                                    "measurement string, field string, cursor timestamp")
+    assert _secs(scans.scan_since_cursors(stored, catalog, cursors, minutes=1)) == [5]
+    assert _secs(scans.scan_since_cursors(stored, catalog, cursors.limit(0))) == [1, 2, 3, 4, 5]
+
+
 def test_high_water_mark_epoch_for_unknown(spark, small_dir):
     catalog = read_table(spark, small_dir, "metric_catalog")
     hwm = scans.high_water_mark(ingest_points(spark, small_dir), catalog).toPandas()
