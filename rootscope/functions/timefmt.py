@@ -10,18 +10,6 @@ ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 EPOCH = "1970-01-01 00:00:00"
 
 
-def epoch_bucket(ts: Column, step_seconds: int) -> Column:
-    """Start of the step-second bucket holding ts, aligned to the Unix epoch."""
-    step = int(step_seconds) * 1_000_000
-    micros = F.unix_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
-
-
-def epoch_bucket_index(ts: Column, step_seconds: int) -> Column:
-    """Index of the epoch-aligned step-second bucket holding ts."""
-    return F.floor(F.unix_micros(ts) / F.lit(int(step_seconds) * 1_000_000)).cast("long")
-
-
 def iso_seconds(ts: Column) -> Column:
     """yyyy-MM-ddTHH:mm:ssZ in UTC."""
     return F.date_format(ts, ISO_SECONDS)
