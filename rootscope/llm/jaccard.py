@@ -9,9 +9,9 @@ of near copies costs about as many comparisons as it has documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,7 @@ WORD_SLOTS = 1 << 18
 BITMAP_BITS = 8192
 LEAF_SETS = 16
 BLOCK_SETS = 2000
+SIZE_LEVELS = 4
 NO_ID = -(2**63)
 
 
@@ -192,10 +193,17 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, min_percent: int
 
 def _links(docs: DataFrame, sketches: DataFrame, levels, shingle_words: int, min_percent: int) -> DataFrame:
     """Links (a, b) between set ids that connect all linked sets."""
-    tokens = sketches.select(F.explode("prefix").alias("token"), "set_id")
+    level = F.floor(F.log("n_shingles") * SIZE_LEVELS / math.log(100 / min(min_percent, 99))).cast("int")
+    tokens = sketches.select(F.explode("prefix").alias("token"), "set_id", level.alias("level"))
     shared = (tokens.groupBy("token").agg(F.min("set_id").alias("block"), F.max("set_id").alias("last"))
               .where("block < last").select("token", "block"))
-    members = cut_lineage(tokens.join(shared, "token").select("block", "set_id").distinct())
+    members = cut_lineage(tokens.join(shared, "token").select("block", "set_id", "level").distinct())
+    # Sets without another one of a similar size in their block link with nothing there. One level
+    # more than the threshold allows makes up for rounding.
+    reach = F.explode(F.sequence(F.col("level") - SIZE_LEVELS - 1, F.col("level") + SIZE_LEVELS + 1))
+    similar = (members.groupBy("block", "level").count().select("block", reach.alias("level"), "count")
+               .groupBy("block", "level").agg(F.sum("count").alias("n")).where("n > 1").drop("n"))
+    members = cut_lineage(members.join(similar, ["block", "level"]).select("block", "set_id"))
     # Blocks of over BLOCK_SETS sets are cut into parts, and every pair of parts is a task of its own.
     parts = (members.groupBy("block").count()
              .select("block", F.ceil(F.col("count") / F.lit(BLOCK_SETS)).cast("int").alias("parts")))
