@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rootscope.llm.components import connected_components
@@ -27,6 +27,8 @@ BITMAP_BITS = 8192
 LEAF_SETS = 16
 BLOCK_SETS = 2000
 SIZE_LEVELS = 4
+#: Prefixes are longer by this fraction of the overlap that a link takes, and must share as much more.
+SPARE = 64
 NO_ID = -(2**63)
 
 
@@ -175,8 +177,9 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, min_percent: int
     @F.pandas_udf("n_shingles long, set_id long, prefix array<long>")
     def sketch(texts: pd.Series) -> pd.DataFrame:
         sets = [ranked_shingles(text or "", shingle_words, levels.value) for text in texts]
-        # A set that links must share one of this many first shingles.
-        prefixes = [s[:len(s) - -(-min_percent * len(s) // 100) + 1].view(np.int64) for s in sets]
+        overlaps = [-(-min_percent * len(s) // 100) for s in sets]
+        # Sets that link share 1 + overlap // SPARE of their first shingles, by the smaller one's overlap.
+        prefixes = [s[:len(s) - n + 1 + n // SPARE].view(np.int64) for s, n in zip(sets, overlaps)]
         return pd.DataFrame({"n_shingles": list(map(len, sets)), "prefix": prefixes,
                              "set_id": pd.array([_set_id(s) if len(s) else None for s in sets], "Int64")})
 
@@ -193,11 +196,23 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, min_percent: int
 
 def _links(docs: DataFrame, sketches: DataFrame, levels, shingle_words: int, min_percent: int) -> DataFrame:
     """Links (a, b) between set ids that connect all linked sets."""
-    level = F.floor(F.log("n_shingles") * SIZE_LEVELS / math.log(100 / min(min_percent, 99))).cast("int")
-    tokens = sketches.select(F.explode("prefix").alias("token"), "set_id", level.alias("level"))
+    tokens = sketches.select(F.explode("prefix").alias("token"), "set_id", "n_shingles")
     shared = (tokens.groupBy("token").agg(F.min("set_id").alias("block"), F.max("set_id").alias("last"))
               .where("block < last").select("token", "block"))
-    members = cut_lineage(tokens.join(shared, "token").select("block", "set_id", "level").distinct())
+    # Chance matches are few: a set with fewer shared shingles than a link takes has none, and leaving
+    # out its least blocks is safe while they hold under half as many, since the other set of a link
+    # leaves out under half as well. Exact copies count more than once, which only keeps more.
+    level = F.floor(F.log("n_shingles") * SIZE_LEVELS / math.log(100 / min(min_percent, 99))).cast("int")
+    smallest = F.ceil(F.col("n_shingles") * min_percent / 100)
+    needed = 1 + F.floor(F.ceil(smallest * min_percent / 100) / SPARE)
+    of_set = Window.partitionBy("set_id")
+    least_first = of_set.orderBy("held", "block").rowsBetween(Window.unboundedPreceding, 0)
+    members = cut_lineage(tokens.join(shared, "token").groupBy("block", "set_id", "n_shingles")
+                          .agg(F.count("*").alias("held"))
+                          .withColumn("all", F.sum("held").over(of_set))
+                          .withColumn("least", F.sum("held").over(least_first))
+                          .where((F.col("all") >= needed) & (2 * F.col("least") >= needed))
+                          .select("block", "set_id", level.alias("level")))
     # Sets without another one of a similar size in their block link with nothing there. One level
     # more than the threshold allows makes up for rounding.
     reach = F.explode(F.sequence(F.col("level") - SIZE_LEVELS - 1, F.col("level") + SIZE_LEVELS + 1))
