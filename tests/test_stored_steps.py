@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from rootscope.operators.alerts import notifications, raise_alerts
+from rootscope.operators import alerts
+from rootscope.operators.alerts import append_missing, notifications, raise_alerts
 from rootscope.operators.ingest import run_ingest
 from rootscope.operators.scoring import score
 from rootscope.operators.search import tokens
@@ -32,6 +34,29 @@ def test_alerts_are_recorded_once(spark, small_dir):
     assert before == {t: spark.read.parquet(f"{root}/{t}").count() for t in before}
 
 
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_alerts_survive_a_stop_between_writes(spark, small_dir, monkeypatch, writes):
+    """Recording stops after some of its four writes; the next run completes it under the same ids."""
+    root, done = scratch_path(spark, "alerts-test"), []
+    whole = scratch_path(spark, "alerts-test")
+    raise_alerts(spark, small_dir, whole)
+
+    def stopping(rows, path, keys):
+        if len(done) == writes:
+            raise RuntimeError("stopped")
+        done.append(path)
+        append_missing(rows, path, keys)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(alerts, "append_missing", stopping)
+        with pytest.raises(RuntimeError):
+            raise_alerts(spark, small_dir, root)
+    raise_alerts(spark, small_dir, root)
+    for table in ("incident_reports", "alert_records", "outbox"):
+        one, two = (sorted(map(str, spark.read.parquet(f"{r}/{table}").collect())) for r in (root, whole))
+        assert one == two
+
+
 def test_large_partitions_use_several_tasks(spark):
     """One busy partition value must not become one file."""
     path = scratch_path(spark, "rebalance-test")
@@ -59,11 +84,11 @@ def test_tokens_keep_words_whole(spark):
 
 def test_notification_text(spark):
     """Made-up subscribers; one address is surrounded by no-break spaces, one threshold has no lower bound."""
-    alerts = spark.sql("SELECT 1L threshold_id, timestamp'2024-01-01' triggered, 5L report_id")
+    raised = spark.sql("SELECT 1L threshold_id, timestamp'2024-01-01' triggered, 5L report_id")
     rules = spark.sql("SELECT 1L threshold_id, 2L user_id")
     people = spark.createDataFrame([(2, " a@example.org  ")], "id long, email string")
     dims = spark.sql("SELECT 1L threshold_id, 'm' measurement, 'f' field, CAST(NULL AS DOUBLE) low, 9D high, 3 count")
-    row = notifications(alerts, rules, people, dims).first()
+    row = notifications(raised, rules, people, dims).first()
     assert row.email == "a@example.org"
     assert row.body.split("\n")[1] == "There were 3 points outside the range of -infinity to 9."
 
