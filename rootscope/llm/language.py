@@ -8,6 +8,7 @@ softmax and the probability under which a prediction is rejected are set on rows
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,8 +60,16 @@ def softmax(inputs: np.ndarray) -> np.ndarray:
     return powers / powers.sum(-1, keepdims=True)
 
 
-def fit_languages(averages: np.ndarray, languages: list[str], seed: int = 9) -> LanguageModel:
-    """Train on rows of subword shares; every tenth row only calibrates."""
+def _dense(rows: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Rows of (buckets, shares) as a matrix with a column for each bucket."""
+    matrix = np.zeros((len(rows), BUCKETS), np.float32)
+    for at, (slots, shares) in enumerate(rows):
+        matrix[at, slots] = shares
+    return matrix
+
+
+def fit_languages(texts: list[tuple[np.ndarray, np.ndarray]], languages: list[str], seed: int = 9) -> LanguageModel:
+    """Train on each text's (buckets, shares); every tenth text only calibrates."""
     names = sorted(set(languages))
     truth = np.searchsorted(names, languages) if names else np.zeros(0, int)
     rng = np.random.default_rng(seed)
@@ -71,7 +80,7 @@ def fit_languages(averages: np.ndarray, languages: list[str], seed: int = 9) ->
     for epoch in range(EPOCHS if len(names) > 1 else 0):
         rate = 1.0 - epoch / EPOCHS
         for batch in np.array_split(rng.permutation(train), max(1, len(train) // 32)):
-            rows = averages[batch]
+            rows = _dense([texts[i] for i in batch])
             hidden = rows @ embeddings
             error = softmax(hidden @ weights)
             error[np.arange(len(batch)), truth[batch]] -= 1
@@ -82,9 +91,10 @@ def fit_languages(averages: np.ndarray, languages: list[str], seed: int = 9) ->
     model = LanguageModel(names, embeddings @ weights)
     if len(names) < 2 or not kept.any():
         return model
-    loss = lambda t: -np.log(softmax(averages[kept] @ model.table / t)[np.arange(kept.sum()), truth[kept]] + 1e-12).mean()
+    inputs = _dense([texts[i] for i in np.flatnonzero(kept)]) @ model.table
+    loss = lambda t: -np.log(softmax(inputs / t)[np.arange(kept.sum()), truth[kept]] + 1e-12).mean()
     temperature = float(min(np.geomspace(0.05, 20, 60), key=loss))
-    found = softmax(averages[kept] @ model.table / temperature)
+    found = softmax(inputs / temperature)
     sure = np.sort(found.max(1))[::-1]
     right = (found.argmax(1) == truth[kept])[np.argsort(-found.max(1), kind="stable")]
     within = np.flatnonzero(np.cumsum(~right) <= MAX_ERROR * np.arange(1, len(right) + 1))
@@ -94,23 +104,28 @@ def fit_languages(averages: np.ndarray, languages: list[str], seed: int = 9) ->
 def train_languages(docs: DataFrame, max_texts: int = MAX_TEXTS) -> LanguageModel:
     """Learn from docs (text, lang); at most max_texts rows, chosen by a hash of their texts.
 
-    Rows without a language or a letter are passed over. Only subword counts reach the driver.
+    Rows without a language or a letter are passed over. One task fits the bounded sample, so that only
+    the model reaches the driver.
     """
-    @F.pandas_udf("slots array<int>, shares array<float>")
-    def shares(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for counts in map(subword_counts, texts):
-            used = np.flatnonzero(counts)
-            rows.append((used.astype(np.int32), (counts[used] / max(1, counts.sum())).astype(np.float32)))
-        return pd.DataFrame(rows, columns=["slots", "shares"])
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, languages = [], []
+        for batch in batches:
+            languages += batch["lang"].tolist()
+            for counts in map(subword_counts, batch["text"]):
+                used = np.flatnonzero(counts)
+                rows.append((used.astype(np.int32), (counts[used] / max(1, counts.sum())).astype(np.float32)))
+        model = fit_languages(rows, languages)
+        yield pd.DataFrame({"languages": [model.languages], "table": [model.table.astype(np.float32).tobytes()],
+                            "temperature": [model.temperature], "min_probability": [model.min_probability]})
 
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    chosen = usable.orderBy(F.xxhash64("text"), "lang").limit(max_texts)
-    rows = chosen.select("lang", shares("text").alias("row")).select("lang", "row.*").toPandas()
-    averages = np.zeros((len(rows), BUCKETS), np.float32)
-    for at, (slots, values) in enumerate(zip(rows["slots"], rows["shares"])):
-        averages[at, slots] = values
-    return fit_languages(averages, rows["lang"].tolist())
+    chosen = usable.orderBy(F.xxhash64("text"), "lang").limit(max_texts).coalesce(1)
+    found = chosen.mapInPandas(fit, "languages array<string>, table binary, temperature double, "
+                                    "min_probability double").first()
+    if found is None:
+        return fit_languages([], [])
+    table = np.frombuffer(found.table, np.float32).reshape(BUCKETS, len(found.languages))
+    return LanguageModel(list(found.languages), table, found.temperature, found.min_probability)
 
 
 def identify_language(text: Column, model: LanguageModel) -> Column:
