@@ -102,10 +102,11 @@ def fit_languages(texts: list[tuple[np.ndarray, np.ndarray]], languages: list[st
 
 
 def train_languages(docs: DataFrame, max_texts: int = MAX_TEXTS) -> LanguageModel:
-    """Learn from docs (text, lang); at most max_texts rows, chosen by a hash of their texts.
+    """Learn from docs (text, lang); at most max_texts different rows, chosen by a hash of their texts.
 
-    Rows without a language or a letter are passed over. One task fits the bounded sample, so that only
-    the model reaches the driver.
+    Rows without a language or a letter are passed over. The hash range is set by the number of usable
+    rows, so that about max_texts rows leave their partitions, however many there are. One task fits
+    that sample, and only the model reaches the driver.
     """
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, languages = [], []
@@ -119,7 +120,9 @@ def train_languages(docs: DataFrame, max_texts: int = MAX_TEXTS) -> LanguageMode
                             "temperature": [model.temperature], "min_probability": [model.min_probability]})
 
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    chosen = usable.orderBy(F.xxhash64("text"), "lang").limit(max_texts).coalesce(1)
+    rank = F.xxhash64("text")
+    last = int(min(1.0, max_texts / max(1, usable.count())) * (2**64 - 2**11)) - 2**63
+    chosen = usable.where(rank <= last).distinct().orderBy(rank, "lang").limit(max_texts).coalesce(1)
     found = chosen.mapInPandas(fit, "languages array<string>, table binary, temperature double, "
                                     "min_probability double").first()
     if found is None:
