@@ -25,6 +25,8 @@ from rootscope.session import cut_lineage, scratch_path
 MAGIC = b"\x1f\x8b\x08"
 BLOCK_BYTES = 1 << 20
 RANGE_BYTES = 64 << 20
+#: Beyond this many ranges, a reading task takes several.
+MAX_TASKS = 100_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -178,7 +180,8 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
     ranges = files.where("size > 0").select(
         "path", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long")))
         .alias("start"))
-    return ranges.repartition("path", "start").mapInPandas(
+    # A stated number of tasks: ranges are a few bytes each, which adaptive execution would put into one task.
+    return ranges.repartition(max(1, min(ranges.count(), MAX_TASKS))).mapInPandas(
         read, "path string, position long, record_type string, record_id string, target_uri string, "
               "refers_to string, payload binary, payload_bytes long, payload_digest string")
 
