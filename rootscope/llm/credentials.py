@@ -21,7 +21,7 @@ HEX_RUN = re.compile(r"[0-9a-f]{32,}")
 CONTEXT_WORDS = ("password", "passwd", "passphrase", "pwd", "secret", "token", "credential", "bearer",
                  "api_key", "apikey", "api-key", "access_key", "access-key", "private_key", "private-key")
 CREDENTIAL = re.compile(rf"""(?:{"|".join(CONTEXT_WORDS)})[\w-]{{0,30}}["']?\s{{0,5}}(?::|=>?|\s)\s{{0,5}}["']?"""
-                        r"""(?<=[:=>\s"'])([^\s"'<>|,;]{8,200})""", re.IGNORECASE | re.ASCII)
+                        r"""(?<=[:=>\s"'])([^\s"'<>|,;]{8,})""", re.IGNORECASE | re.ASCII)
 KINDS = ["assign", "access", "hex", "value"]
 
 #: Words that guessers try first, most common first.
@@ -48,6 +48,7 @@ def guesses_log10(value: str) -> float:
     lower = value.lower()
     plain = lower.translate(UNSPELL) if len(lower) == len(value) else lower
     cost = [0.0] + [math.inf] * len(value)
+    same = dict.fromkeys((1, 2, 3, 4, 8), 0)  # how many characters up to here equal the one that far before
     for end in range(1, len(value) + 1):
         cost[end] = cost[end - 1] + math.log10(_alphabet(value[end - 1]))
         for start in range(max(0, end - 16), end - 2):
@@ -63,12 +64,10 @@ def guesses_log10(value: str) -> float:
                 options.append(math.log10(366 * 120))
             if options:  # one more for the choice among kinds of segments
                 cost[end] = min(cost[end], cost[start] + min(options) + math.log10(4))
-        for width in (1, 2, 3, 4, 8):  # the last characters repeat what stands before them
-            start = end
-            while start - 2 * width >= 0 and value[start - width:start] == value[start - 2 * width:start - width]:
-                start -= width
-            if start < end:
-                cost[end] = min(cost[end], cost[start] + math.log10(1 + (end - start) / width))
+        for width in same:  # the last characters repeat what stands before them
+            same[width] = same[width] + 1 if end > width and value[end - 1] == value[end - 1 - width] else 0
+            if times := same[width] // width:
+                cost[end] = min(cost[end], cost[end - times * width] + math.log10(1 + times))
     return cost[-1]
 
 
