@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +21,10 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX_RUN = re.compile(r"[0-9a-f]{32,}")
 CONTEXT_WORDS = ("password", "passwd", "passphrase", "pwd", "secret", "token", "credential", "bearer",
                  "api_key", "apikey", "api-key", "access_key", "access-key", "private_key", "private-key")
-CREDENTIAL = re.compile(rf"""(?:{"|".join(CONTEXT_WORDS)})[\w-]{{0,30}}["']?\s{{0,5}}(?::|=>?|\s)\s{{0,5}}["']?"""
-                        r"""(?<=[:=>\s"'])([^\s"'<>|,;]{8,})""", re.IGNORECASE | re.ASCII)
+#: A context word before a value of 8 characters or more; the groups are the sign between them and the value's start.
+CREDENTIAL = re.compile(rf"""(?:{"|".join(CONTEXT_WORDS)})(?=[\w-]{{0,30}}["']?\s{{0,5}}(:|=>?|\s)\s{{0,5}}["']?"""
+                        r"""()[^\s"'<>|,;]{8})""", re.IGNORECASE | re.ASCII)
+VALUE = re.compile(r"""[^\s"'<>|,;]+""", re.ASCII)
 KINDS = ["assign", "access", "hex", "value"]
 
 #: Words that guessers try first, most common first.
@@ -71,6 +74,22 @@ def guesses_log10(value: str) -> float:
     return cost[-1]
 
 
+def _hard_values(text: str, min_guesses_log10: float) -> Iterator[tuple[int, int]]:
+    """Start and end of the values after context words that are hard to guess.
+
+    Without ':' or '=' before it a value needs a digit, as prose has long words there too.
+    """
+    done = 0  # a value within one that was judged already is part of it
+    for match in CREDENTIAL.finditer(text):
+        if (start := match.start(2)) < done:
+            continue
+        value = VALUE.match(text, start)[0]
+        if not match[1].isspace() or re.search(r"\d", value):
+            done = start + len(value)
+            if guesses_log10(value) >= min_guesses_log10:
+                yield start, done
+
+
 def secret_spans(text: str, min_guesses_log10: float = MIN_GUESSES_LOG10) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each secret in code points, by start and then in the order of KINDS."""
     lower, spans = text.lower(), []
@@ -80,8 +99,7 @@ def secret_spans(text: str, min_guesses_log10: float = MIN_GUESSES_LOG10) -> lis
         spans += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX_RUN.finditer(text)]
     if any(word in lower for word in CONTEXT_WORDS):
-        spans += [("value", *m.span(1)) for m in CREDENTIAL.finditer(text)
-                  if re.search(r"\d", m[1]) and guesses_log10(m[1]) >= min_guesses_log10]
+        spans += [("value", *span) for span in _hard_values(text, min_guesses_log10)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
@@ -89,8 +107,9 @@ def secrets_in(text: Column, min_guesses_log10: float = MIN_GUESSES_LOG10) -> Co
     """The secrets of each text, as an array of (kind, start, end); empty where the text is null.
 
     Kinds: assign, a credential word with an assigned value of 8 characters or more; access, an access
-    key id; hex, 32 or more hexadecimal digits in a row; value, an assigned value with a digit that
-    takes at least 10 ** min_guesses_log10 guesses. start and end count code points, end exclusive.
+    key id; hex, 32 or more hexadecimal digits in a row; value, a value after a credential word that
+    takes at least 10 ** min_guesses_log10 guesses, and has a digit unless ':' or '=' stands before it.
+    start and end count code points, end exclusive.
     """
     @F.pandas_udf("array<struct<kind: string, start: long, end: long>>")
     def find(texts: pd.Series) -> pd.Series:
