@@ -1,9 +1,11 @@
 """Approximate nearest neighbours by largest inner product, with multiprobe p-stable hashing.
 
 Scaled to the longest vector and lifted by one dimension, vectors of the largest inner product are
-those at the smallest distance. Random projections cut into steps deal the vectors into buckets. A
+those at the smallest distance. Random projections cut into steps deal the vectors into buckets, apart
+for each band of similar norms, so that a few long vectors do not press all others into one bucket. A
 search visits its own bucket and those behind the nearest steps, in the order in which they are likely
-to hold a neighbour, and ranks what it finds there by exact inner products.
+to hold a neighbour, and ranks what it finds there by exact inner products. Bands of few vectors are
+searched in full, and so is everything for queries that have found too little.
 """
 
 from __future__ import annotations
@@ -23,7 +25,9 @@ PROJECTIONS = 4
 PROBES = 20
 STEP = 2.0
 PART_ROWS = 4096
-HASH_FIELDS = "table int, bucket long"
+#: Bands of up to this many vectors are one bucket.
+FEW_ROWS = 256
+BUCKET = ["dimensions", "band", "table", "bucket"]
 
 
 class StableHash:
@@ -57,48 +61,32 @@ class StableHash:
         return self.code(np.floor(steps)[:, None] + self.moves[best])
 
 
-def _hashed(vectors: DataFrame, longest: float, method: str) -> DataFrame:
-    """A row for each table and bucket that StableHash's method names."""
-    @F.pandas_udf(f"array<struct<{HASH_FIELDS.replace('int', ': int').replace('long', ': long')}>>")
-    def hashes(column: pd.Series) -> pd.Series:
-        out = pd.Series([[]] * len(column), dtype=object)
-        for dimensions, group in column.groupby(column.map(len)):
-            rows = np.stack(group)
-            found = [getattr(StableHash(t, dimensions, longest), method)(rows) for t in range(TABLES)]
+def _hashed(vectors: DataFrame, method: str) -> DataFrame:
+    """A row for each table and bucket that StableHash's method names in the row's band."""
+    @F.pandas_udf("array<struct<table: int, bucket: long>>")
+    def hashes(column: pd.Series, longest: pd.Series, rows: pd.Series) -> pd.Series:
+        out = pd.Series([[{"table": 0, "bucket": 0}]] * len(column), dtype=object)
+        large = column[rows > FEW_ROWS]
+        for (dimensions, most), group in large.groupby([large.map(len), longest[large.index]]):
+            stacked = np.stack(group)
+            found = [getattr(StableHash(t, dimensions, most), method)(stacked) for t in range(TABLES)]
             for at, *buckets in zip(column.index.get_indexer(group.index), *found):
                 out.iloc[at] = [{"table": t, "bucket": int(b)} for t, row in enumerate(buckets) for b in row]
         return out
 
-    return (vectors.withColumn("hash", F.explode(hashes("vector")))
-            .select("class", "vector", F.size("vector").alias("dimensions"), "hash.*"))
+    return (vectors.withColumn("hash", F.explode(hashes("vector", "longest", "rows")))
+            .select("class", "vector", "dimensions", "band", "hash.*"))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
-    """The k rows of vectors (vec_id, embedding) found nearest to each row of queries (the same columns).
-
-    Returns query_id, rank from 1, vec_id and score, the inner product in double precision; ties go to
-    the smaller vec_id. Rows with the query's own vec_id are no candidates. Vectors that are null, zero
-    or hold a null or non-finite component take no part, nor do rows without an id; vectors of other
-    lengths than the query's are not compared with it. Rows that repeat an id and a vector count once.
-    """
-    index, asked = _usable(vectors), _usable(queries)
-    # Equal vectors are searched once. Only the k + 1 smallest ids of each can be among anyone's k.
-    by_class = Window.partitionBy("class").orderBy("vec_id")
-    members = cut_lineage(index.withColumn("place", F.row_number().over(by_class)).where(F.col("place") <= k + 1))
-    classes = members.where("place = 1").select("class", "vector")
-    wanted = asked.groupBy("class").agg(F.first("vector").alias("vector"))
-    longest = classes.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))).first()[0] or 1.0
-
-    entries = cut_lineage(_hashed(classes, longest, "bucket"))
-    probes = cut_lineage(_hashed(wanted, longest, "probes"))
-    bucket = ["table", "bucket", "dimensions"]
-    size = lambda df, name: df.groupBy(bucket).agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias(name))
+def _compared(entries: DataFrame, probes: DataFrame, k: int) -> DataFrame:
+    """Inner products (query, class, score) of the k + 1 best entries for each probe of a bucket, and more."""
+    size = lambda df, name: df.groupBy(BUCKET).agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias(name))
     # Both sides of a large bucket are cut into parts, and each pair of parts is a group of its own.
-    parts = size(entries, "rows").join(size(probes, "columns"), bucket)
+    parts = size(entries, "rows").join(size(probes, "columns"), BUCKET)
     part = lambda n: F.pmod(F.xxhash64("class"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = entries.join(parts, bucket).withColumn("i", part("rows")).withColumn("j", every("columns"))
-    right = probes.join(parts.toDF(*parts.columns), bucket).withColumn("j", part("columns")).withColumn("i", every("rows"))
+    left = entries.join(parts, BUCKET).withColumn("i", part("rows")).withColumn("j", every("columns"))
+    right = probes.join(parts.toDF(*parts.columns), BUCKET).withColumn("j", part("columns")).withColumn("i", every("rows"))
 
     def compare(stored: pd.DataFrame, sought: pd.DataFrame) -> pd.DataFrame:
         if stored.empty or sought.empty:
@@ -110,13 +98,46 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
         return pd.DataFrame({"query": sought["class"].to_numpy()[row], "class": stored["class"].to_numpy()[column],
                              "score": scores[row, column]})
 
-    key = [*bucket, "i", "j"]
-    found = (left.groupBy(key).cogroup(right.groupBy(key))
-             .applyInPandas(compare, "query long, class long, score double"))
-    itself = wanted.select(F.col("class").alias("query"), "class",
-                           F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x).alias("score"))
-    scored = found.unionByName(itself).groupBy("query", "class").agg(F.max("score").alias("score"))
-    return _ranked(scored, members, asked, k)
+    key = [*BUCKET, "i", "j"]
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInPandas(compare, "query long, class long, score double")
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+    """The k rows of vectors (vec_id, embedding) found nearest to each row of queries (the same columns).
+
+    Returns query_id, rank from 1, vec_id and score, the inner product in double precision; ties go to
+    the smaller vec_id. Rows with the query's own vec_id are no candidates. Vectors that are null, zero
+    or hold a null or non-finite component take no part, nor do rows without an id; vectors of other
+    lengths than the query's are not compared with it. Rows that repeat an id and a vector count once.
+    """
+    index, asked = _usable(vectors), _usable(queries)
+    # Equal vectors are searched once. Only the k + 1 smallest ids of each can be among anyone's k.
+    by_class = Window.partitionBy("class").orderBy("vec_id")
+    members = cut_lineage(index.withColumn("place", F.row_number().over(by_class)).where(F.col("place") <= k + 1))
+    squares = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
+    norm = F.greatest(F.sqrt(squares), F.lit(1e-150))
+    # Norms of a band differ by a factor of 2 at most; those around 1 share one.
+    classes = (members.where("place = 1").select("class", "vector", F.size("vector").alias("dimensions"), norm.alias("norm"))
+               .withColumn("band", F.floor(F.log2("norm") + 0.5).cast("int")))
+    wanted = asked.groupBy("class").agg(F.first("vector").alias("vector")).withColumn("dimensions", F.size("vector"))
+    bands = F.broadcast(cut_lineage(classes.groupBy("dimensions", "band")
+                                    .agg(F.max("norm").alias("longest"), F.count("*").alias("rows"))))
+
+    entries = cut_lineage(_hashed(classes.join(bands, ["dimensions", "band"]), "bucket"))
+    probes = cut_lineage(_hashed(wanted.join(bands, "dimensions"), "probes"))
+    itself = wanted.select(F.col("class").alias("query"), "class", squares.alias("score"))
+    near = cut_lineage(_best(_compared(entries, probes, k).unionByName(itself), members, k))
+
+    # A query needs k rows besides its own; those that found fewer are compared with all vectors.
+    sizes = members.groupBy("class").agg(F.count("*").alias("size"))
+    served = near.join(sizes, "class").groupBy("query").agg(F.sum("size").alias("size")).where(F.col("size") > k)
+    short = cut_lineage(wanted.join(served, wanted["class"] == served["query"], "left_anti"))
+    if not short.isEmpty():
+        whole = [F.lit(0).alias(name) for name in BUCKET[1:]]
+        every = _compared(classes.select("class", "vector", "dimensions", *whole),
+                          short.select("class", "vector", "dimensions", *whole), k)
+        near = near.join(short.select(F.col("class").alias("query")), "query", "left_anti").unionByName(_best(every, members, k))
+    return _ranked(near, members, asked, k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -129,13 +150,19 @@ def _usable(vectors: DataFrame) -> DataFrame:
             .withColumn("class", F.xxhash64("vector")).dropDuplicates(["vec_id", "class"]))
 
 
-def _ranked(scored: DataFrame, members: DataFrame, asked: DataFrame, k: int) -> DataFrame:
-    """The k nearest rows of each query from scored pairs of equal-vector classes."""
+def _best(scored: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """The k + 1 nearest classes of equal vectors (query, class, score) of each query."""
     least = members.where("place = 1").select("class", F.col("vec_id").alias("least"))
     by_query = Window.partitionBy("query").orderBy(F.desc("score"), "least")
-    near = scored.join(least, "class").withColumn("place", F.row_number().over(by_query)).where(F.col("place") <= k + 1)
+    return (scored.groupBy("query", "class").agg(F.max("score").alias("score")).join(least, "class")
+            .withColumn("place", F.row_number().over(by_query)).where(F.col("place") <= k + 1)
+            .select("query", "class", "score"))
+
+
+def _ranked(near: DataFrame, members: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The k nearest rows of each query from its nearest classes of equal vectors."""
     by_row = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    rows = (near.select("query", "class", "score").join(members.select("class", "vec_id"), "class")
+    rows = (near.join(members.select("class", "vec_id"), "class")
             .withColumn("place", F.row_number().over(by_row)).where(F.col("place") <= k + 1)
             .groupBy("query").agg(F.array_sort(F.collect_list(F.struct("place", "vec_id", "score"))).alias("near")))
     others = F.filter("near", lambda n: n["vec_id"] != F.col("query_id"))

@@ -33,3 +33,24 @@ def test_equal_vectors_ties_and_unusable_rows(spark):
     assert near == {0: [(100, 2.0), (1, 1.0), (2, 1.0)], 39: [(100, 2.0), (0, 1.0), (1, 1.0)],
                     100: [(0, 2.0), (1, 2.0), (2, 2.0)]}
     assert nearest_neighbours(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_one_long_vector_and_few_candidates(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(600, 12))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[0] *= 1e6
+    frame = lambda rows: spark.createDataFrame([(i, v.tolist()) for i, v in rows], "vec_id long, embedding array<double>")
+    stored = list(enumerate(vectors))
+    found = nearest_neighbours(frame(stored), frame(stored[1:101]), 20).toPandas()
+    assert (found.groupby("query_id").size() == 20).all() and found["query_id"].nunique() == 100
+    hits = 0
+    for query, mine in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        assert (0 in set(mine["vec_id"])) == (scores[0] > 0)
+        hits += len(set(mine["vec_id"]) & set(np.argsort(-scores)[:20]))
+    assert hits / 2000 >= 0.9
+    # All 299 others are asked for: buckets that no probe reaches count too.
+    every = nearest_neighbours(frame(stored[1:301]), frame(stored[1:11]), 299).toPandas()
+    assert (every.groupby("query_id")["vec_id"].nunique() == 299).all() and len(every) == 2990
