@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,8 @@ NOTICES = [
             "to this work."),
 ]
 MIN_CONTAINMENT = 0.8
+#: Paragraphs of fewer distinct words, such as headings, do not tell a license.
+MIN_PARAGRAPH_WORDS = 12
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -53,6 +56,15 @@ def words_of(text: str | None) -> list[bytes]:
     return WORD.findall((text or "").encode("utf-8", "replace").lower())
 
 
+def known_notices() -> list[tuple[str, str]]:
+    """NOTICES and every paragraph and numbered item of the license texts, with their labels."""
+    out = list(NOTICES)
+    for file in sorted(files("rootscope.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        paragraphs = re.split(r"\n\s*\n|\n(?=\s*\d\. )", file.read_text("utf-8"))
+        out += [(file.name.removesuffix(".txt"), p) for p in paragraphs if len(set(words_of(p))) >= MIN_PARAGRAPH_WORDS]
+    return list({(label, *words_of(text)): (label, text) for label, text in out}.values())
+
+
 @dataclass(frozen=True)
 class Notice:
     """A notice's words; prefix holds the rare ones of which every matching block has one."""
@@ -89,11 +101,10 @@ def order_notices(notices: list[tuple[str, str]], counts: dict[bytes, int], min_
     return out
 
 
-def best_block(words: list[bytes], notice: Notice) -> float:
-    """The largest share of the notice's words that one block holds, or 0 below what it needs."""
-    if len(words) < notice.needed:
-        return 0.0
-    best, held, first, done = 0, Counter(), 0, 0  # held: the notice's words from first on, before done
+def matching_blocks(words: list[bytes], notice: Notice) -> list[tuple[int, int, float]]:
+    """Runs of overlapping blocks that match: first word, end, and the largest share that one of them holds."""
+    runs: list[tuple[int, int, float]] = []
+    held, first, done = Counter(), 0, 0  # held: the notice's words from first on, before done
     for at in (i for i, word in enumerate(words) if word in notice.prefix):
         # Blocks that hold this word end in the notice.length places from here on.
         start = max(done, at - notice.length + 1)
@@ -108,9 +119,13 @@ def best_block(words: list[bytes], notice: Notice) -> float:
                 held[words[left]] -= 1
                 if not held[words[left]]:
                     del held[words[left]]
-            best = max(best, len(held))
             done = end + 1
-    return best / len(notice.words) if best >= notice.needed else 0.0
+            if len(held) >= notice.needed:
+                low, share = max(0, left + 1), len(held) / len(notice.words)
+                if runs and low < runs[-1][1]:
+                    low, share = runs[-1][0], max(share, runs.pop()[2])
+                runs.append((low, done, share))
+    return runs
 
 
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
@@ -118,17 +133,18 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     """One row per row of docs with the licenses that its text names or quotes.
 
     Columns: doc_id; n_words; places, the (label, word) of every name in PHRASES, word counted from 0;
-    notices, the (label, containment) of every notice of which some block of the text holds at least
-    min_containment of its distinct words. Null and empty texts have no words, places or notices.
+    notices, the (label, start, end, containment) of every run of overlapping blocks that each hold at
+    least min_containment of a notice's distinct words, as words counted from 0, end exclusive. Null and
+    empty texts have no words, places or notices.
     """
-    notices = NOTICES if notices is None else notices
+    notices = known_notices() if notices is None else notices
     vocabulary = frozenset(word for _, text in notices for word in words_of(text))
     ordered = order_notices(notices, word_counts(docs, vocabulary), min_containment)
     prefixes = frozenset().union(*(notice.prefix for notice in ordered))
     phrases = {f" {phrase} ".encode(): label for phrase, label in PHRASES.items()}
 
     @F.pandas_udf("n_words long, places array<struct<label: string, word: long>>, "
-                  "notices array<struct<label: string, containment: double>>")
+                  "notices array<struct<label: string, start: long, end: long, containment: double>>")
     def scan(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
@@ -139,10 +155,11 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
                 while at >= 0:
                     places.append({"label": label, "word": joined.count(b" ", 0, at)})
                     at = joined.find(phrase, at + 1)
-            present = prefixes.intersection(words)
-            for notice in ordered if present else []:
-                if not present.isdisjoint(notice.prefix) and (share := best_block(words, notice)):
-                    quoted.append({"label": notice.label, "containment": share})
+            present = vocabulary.intersection(words)
+            for notice in ordered if not present.isdisjoint(prefixes) else []:
+                if not present.isdisjoint(notice.prefix) and len(notice.words & present) >= notice.needed:
+                    quoted += [dict(zip(("label", "start", "end", "containment"), (notice.label, *run)))
+                               for run in matching_blocks(words, notice)]
             rows.append((len(words), places, quoted))
         return pd.DataFrame(rows, columns=["n_words", "places", "notices"])
 
@@ -150,7 +167,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
 
 
 def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which licenses each document names or quotes, where the names stand, and how sure a quote is."""
+    """Which licenses each document names or quotes, where the names stand, how sure a quote is, and where the quotes stand."""
     found = find_licenses(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     named, quoted = F.col("places.label"), F.col("notices.label")
     return found.select(
@@ -159,4 +176,6 @@ def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(named, quoted)), ",").alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(
-            F.coalesce(F.array_max("notices.containment"), F.lit(0.0))).alias("score"))
+            F.coalesce(F.array_max("notices.containment"), F.lit(0.0))).alias("score"),
+        F.array_join(F.transform("notices", lambda n: F.concat_ws(":", n["label"], n["start"], n["end"])), ",")
+        .alias("quotes"))
