@@ -1,36 +1,58 @@
 """Passages that repeat across documents, found by content-defined chunks.
 
-A rolling gear hash over the last bytes ends a chunk wherever its top bits are zero, so the same
-passage is cut in the same places whatever stands before it. Chunks are matched by digest, and runs
-of matching neighbours make up the repeated passages.
+A chunk ends at the smallest rolling gear hash of any SPAN_BYTES in a row, so the same passage is cut in
+the same places whatever stands before it, and none of MIN_CHARS or more is without a whole chunk. Chunks
+are matched by digest. Runs of matching neighbours are then extended to the true ends of the passage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from os.path import commonprefix
+
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rootscope.session import cut_lineage
 
 GEAR = np.random.default_rng(6).integers(0, 2**32, 256).astype(np.uint32)
 WINDOW_BYTES = 16
-#: A chunk ends where this many top bits of the hash are zero: after 32 bytes on average.
-BOUNDARY_BITS = 5
+#: Chunks are at most this long, and half of it on average.
+SPAN_BYTES = 64
+#: A passage that went on for longer beside a chunk would hold another whole one.
+CONTEXT_CHARS = 160
 MIN_CHARS = 160
 
 
 def chunk_ends(data: np.ndarray) -> np.ndarray:
     """The end of each chunk of UTF-8 bytes; the last is the end of the text."""
+    if len(data) <= SPAN_BYTES:
+        return np.array([len(data)])
     gear, width = GEAR[data], 1
     while width < WINDOW_BYTES:  # sums of 2, 4, 8 and 16 shifted bytes
         gear[width:] = gear[width:] + (gear[:-width] << np.uint32(width))
         width *= 2
-    ends = np.flatnonzero(gear >> np.uint32(32 - BOUNDARY_BITS) == 0) + 1
-    ends = ends[ends < len(data)]
-    return np.append(ends[data[ends] & 0xC0 != 0x80], len(data))  # never within a character
+    low = np.uint64(2**32 - 1)
+    least, width = gear.astype(np.uint64) << np.uint64(32) | (low - np.arange(len(data), dtype=np.uint64)), 1
+    while width < SPAN_BYTES:  # the last smallest hash of 2, 4, ... bytes
+        least, width = np.minimum(least[:-width], least[width:]), width * 2
+    picked = (low - (least & low)).astype(np.int64)
+    picked = picked[np.flatnonzero(np.diff(picked, prepend=-1))]
+    hashes = gear[picked]
+    if (hashes[1:] == hashes[:-1]).any():  # as in repeated characters: as few ends as SPAN_BYTES allows
+        kept, last = [0], len(picked) - 1
+        for i in range(1, len(picked)):
+            if not (i < last and hashes[kept[-1]] == hashes[i] == hashes[i + 1]
+                    and picked[i + 1] - picked[kept[-1]] <= SPAN_BYTES):
+                kept.append(i)
+        picked = picked[kept]
+    ends = picked + 1
+    for _ in range(3):  # never within a character
+        ends = ends + ((ends < len(data)) & (data[np.minimum(ends, len(data) - 1)] & 0xC0 == 0x80))
+    return np.append(np.unique(ends[ends < len(data)]), len(data))
 
 
 def chunk_text(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -40,40 +62,122 @@ def chunk_text(text: str) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     data = np.frombuffer(raw, np.uint8)
     ends = chunk_ends(data)
-    digests = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())],
-                       np.uint64)
+    # With the bytes that made the chunk begin there, so that chunks of a few letters do not match by chance.
+    digests = np.array([xxhash.xxh3_64_intdigest(raw[max(0, a - WINDOW_BYTES):b])
+                        for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())], np.uint64)
     return digests.view(np.int64), np.cumsum(data & 0xC0 != 0x80)[ends - 1]
 
 
+def _runs(places: np.ndarray) -> list[tuple[int, int]]:
+    """First and last of each run of consecutive numbers."""
+    places = np.sort(places)
+    cuts = np.flatnonzero(np.diff(places) != 1)
+    return list(zip(places[[0, *(cuts + 1)]].tolist(), places[[*cuts, -1]].tolist())) if len(places) else []
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            start, end = out[-1][0], max(end, out.pop()[1])
+        out.append((start, end))
+    return out
+
+
+def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The text beside each named chunk, read away from it."""
+    for batch in batches:
+        out = []
+        for row, text, ends, sides in zip(batch["row"], batch["text"], batch["ends"], batch["sides"]):
+            for side in sides:
+                place = side["place"]
+                if side["after"]:
+                    beside = text[ends[place]:ends[place] + CONTEXT_CHARS]
+                else:
+                    start = ends[place - 1] if place else 0
+                    beside = text[max(0, start - CONTEXT_CHARS):start][::-1]
+                if beside:
+                    out.append((side["after"], side["digest"], row, place, beside[0], beside))
+        yield pd.DataFrame(out, columns=["after", "digest", "row", "place", "next", "beside"])
+
+
+def _shared(group: pd.DataFrame) -> pd.DataFrame:
+    """How many characters beside a chunk any other row shares, and any earlier row."""
+    # In sorted order the nearest text of another row shares the most.
+    group = group.iloc[sorted(range(len(group)), key=group["beside"].tolist().__getitem__)]
+    shared = np.zeros((2, len(group)), np.int64)
+    for step in (1, -1):
+        texts, rows = group["beside"].tolist()[::step], group["row"].tolist()[::step]
+        other, earlier = [], []
+        for i, row in enumerate(rows):
+            other.append(i - 1 if i and rows[i - 1] != row else other[i - 1] if i else -1)
+            at = i - 1
+            while at >= 0 and rows[at] >= row:
+                at = earlier[at]
+            earlier.append(at)
+            for kind, at in enumerate((other[i], at)):
+                if at >= 0:
+                    place = i if step == 1 else len(rows) - 1 - i
+                    shared[kind, place] = max(shared[kind, place], len(commonprefix([texts[at], texts[i]])))
+    return group[["after", "row", "place"]].assign(other=shared[0], earlier=shared[1])
+
+
 def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Each passage of a document that other documents repeat, as characters start to end.
 
     Columns: doc_id; start; end; copied_chars, how many of them an earlier row of docs has already:
-    removing these leaves one copy of everything. A passage is a run of chunks that each occur in
-    another row too, of at least min_chars characters; up to a chunk at either side of the true
-    passage is left out. Rows without such passages, null and empty texts are not returned. Rows that
-    repeat a doc_id, or have none, count as documents of their own.
+    removing these leaves one copy of everything. A passage is a stretch of at least min_chars characters
+    made up of chunks that each occur in another row too, and of the text beside them that such a row
+    shares. Rows without such passages, null and empty texts are not returned. Rows that repeat a doc_id,
+    or have none, count as documents of their own.
     """
     @F.pandas_udf("digests array<long>, ends array<long>")
     def cut(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([chunk_text(text or "") for text in texts], columns=["digests", "ends"])
 
+    @F.pandas_udf("array<struct<earlier: boolean, low: int, high: int>>")
+    def runs_of(places: pd.Series, copies: pd.Series) -> pd.Series:
+        return pd.Series([[{"earlier": kind, "low": low, "high": high} for kind, of in ((False, a), (True, b))
+                           for low, high in _runs(np.asarray(of, np.int64))] for a, b in zip(places, copies)], dtype=object)
+
+    @F.pandas_udf("array<struct<start: long, end: long, copied_chars: long>>")
+    def passages(spans: pd.Series) -> pd.Series:
+        out = []
+        for row in spans:
+            whole, copies = (_merged([(s["start"], s["end"]) for s in row if s["earlier"] == kind]) for kind in (False, True))
+            out.append([{"start": a, "end": b, "copied_chars": sum(max(0, min(b, d) - max(a, c)) for c, d in copies)}
+                        for a, b in whole if b - a >= min_chars])
+        return pd.Series(out, dtype=object)
+
     # Stored, so that each row keeps its number.
-    rows = cut_lineage(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), cut("text").alias("chunks")))
-    chunks = rows.select("row", F.posexplode("chunks.digests").alias("place", "digest"))
+    rows = cut_lineage(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text", cut("text").alias("chunks"))
+                       .select("doc_id", "row", "text", "chunks.*"))
+    chunks = rows.select("row", F.posexplode("digests").alias("place", "digest"))
     repeated = (chunks.groupBy("digest").agg(F.min("row").alias("first"), F.max("row").alias("last"))
                 .where("first < last").select("digest", "first"))
-    in_row = Window.partitionBy("row").orderBy("place")
-    runs = (chunks.join(repeated, "digest").withColumn("run", F.col("place") - F.row_number().over(in_row))
-            .groupBy("row", "run").agg(F.min("place").alias("low"), F.max("place").alias("high"),
-                                       F.collect_list(F.when(F.col("first") < F.col("row"), F.col("place"))).alias("copies")))
-    start = lambda place: F.when(place > 0, F.get("chunks.ends", place - 1)).otherwise(F.lit(0))
-    length = lambda place: F.get("chunks.ends", place) - start(place)
-    return (rows.join(runs, "row")
-            .select("doc_id", start(F.col("low")).alias("start"), F.get("chunks.ends", F.col("high")).alias("end"),
-                    F.aggregate(F.transform("copies", length), F.lit(0).cast("long"), lambda a, b: a + b)
-                    .alias("copied_chars"))
-            .where(F.col("end") - F.col("start") >= min_chars))
+    found = (chunks.join(repeated, "digest").groupBy("row")
+             .agg(F.collect_list("place").alias("places"), F.collect_list(F.when(F.col("first") < F.col("row"), F.col("place"))).alias("copies"))
+             .select("row", F.explode(runs_of("places", "copies")).alias("run")).select("row", "run.*"))
+    start = F.when(F.col("low") > 0, F.get("ends", F.col("low") - 1)).otherwise(F.lit(0))
+    runs = cut_lineage(found.join(rows, "row").select(
+        "row", "earlier", "low", "high", start.alias("start"), F.get("ends", "high").alias("end"),
+        F.get("digests", "low").alias("low_digest"), F.get("digests", "high").alias("high_digest")))
+
+    sought = (runs.select(F.lit(False).alias("after"), F.col("low_digest").alias("digest"))
+              .union(runs.select(F.lit(True), "high_digest")).distinct())
+    sides = chunks.join(sought, "digest").groupBy("row").agg(F.collect_list(F.struct("after", "place", "digest")).alias("sides"))
+    shared = cut_lineage(
+        sides.join(rows, "row").select("row", "text", "ends", "sides")
+        .mapInPandas(_contexts, "after boolean, digest long, row long, place int, next string, beside string")
+        .groupBy("after", "digest", "next").applyInPandas(_shared, "after boolean, row long, place int, other long, earlier long"))
+    beside = lambda after, place, name: shared.where(F.col("after") == after).select(
+        "row", F.col("place").alias(place), F.struct("other", "earlier").alias(name))
+    more = lambda name: F.coalesce(F.when(F.col("earlier"), F.col(name)["earlier"]).otherwise(F.col(name)["other"]), F.lit(0))
+    spans = (runs.join(beside(False, "low", "left"), ["row", "low"], "left").join(beside(True, "high", "right"), ["row", "high"], "left")
+             .groupBy("row").agg(F.collect_list(F.struct("earlier", (F.col("start") - more("left")).alias("start"),
+                                                         (F.col("end") + more("right")).alias("end"))).alias("spans")))
+    return (spans.join(rows.select("row", "doc_id"), "row").select("doc_id", F.explode(passages("spans")).alias("passage"))
+            .select("doc_id", "passage.*"))
 
 
 def repeated_document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
