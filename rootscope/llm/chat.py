@@ -79,7 +79,7 @@ def format_conversations(turns: DataFrame, tokenizer_dir: str | None = None) ->
     loss_start and loss_end, the tokens of the conversation that count for the loss, which are an
     assistant's text and the end after it (null for other roles); token_ids, little-endian unsigned
     32-bit numbers. Each row of turns is a piece, repeated ones too, in the order of turn (null first),
-    then of role and text. Null roles and texts are empty; other columns are not read. Rows without a
+    then of role and how the text begins. Null roles and texts are empty; other columns are not read. Rows without a
     conv_id are one conversation. tokenizer_dir holds the vocabulary (default: the variable TOKENIZER_DIR).
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
@@ -90,7 +90,7 @@ def format_conversations(turns: DataFrame, tokenizer_dir: str | None = None) ->
         return pd.Series([tokenizer.encode(*turn).tobytes() for turn in zip(roles, texts)], dtype=object)
 
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    pieces = turns.select("conv_id", "turn", role.alias("role"), F.xxhash64(text).alias("tie"),
+    pieces = turns.select("conv_id", "turn", role.alias("role"), F.struct(F.substring(text, 1, 50), F.xxhash64(text)).alias("tie"),
                           encode(role, text).alias("token_ids"))
     in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_first(), "role", "tie")
     length = F.floor(F.length("token_ids") / 4)

@@ -182,7 +182,7 @@ def _with_faults(rows: DataFrame) -> DataFrame:
              .when(F.col("text").rlike(r"[.!?][\x20\x09-\x0D]*\z"), SOUND).otherwise(TRUNCATED))
     initial = F.substring("role", 1, 1)
     order = F.struct(F.coalesce(F.col("turn").cast("long"), F.lit(-2**63)).alias("turn"), "row")
-    rows = rows.select("row", "conv_id", "turn", "role", same.alias("same"), order.alias("order"), fault.alias("fault"),
+    rows = rows.select("row", "conv_id", "turn", "role", F.substring("text", 1, 50).alias("begins"), same.alias("same"), order.alias("order"), fault.alias("fault"),
                        F.when(initial.isin("s", "u", "a"), initial).otherwise("-").alias("initial"))
     repeated = rows.groupBy("same").agg(F.min("order").alias("earliest"), F.count("*").alias("n")).where("n > 1")
     duplicate = (F.col("fault") != BLANK) & (F.col("order") > F.col("earliest"))
@@ -200,11 +200,11 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     repeated turns are always deleted. Of equally cheap repairs, the one whose edits come first in the
     alphabet is chosen.
 
-    Turns are taken in the order of turn (null first), then of role and text. Roles count by their
+    Turns are taken in the order of turn (null first), then of role and how the text begins. Roles count by their
     first letter, s, u or a. Null roles and texts are empty. Rows without a conv_id are one conversation.
     """
     rows = _numbered(turns)
-    order = [F.col("conv_id"), F.col("turn").asc_nulls_first(), F.col("role"), F.col("same"), F.col("row")]
+    order = [F.col("conv_id"), F.col("turn").asc_nulls_first(), F.col("role"), F.col("begins"), F.col("same"), F.col("row")]
     as_text = F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conv_id")  # pandas has no null among whole numbers
     # Dealt by ranges, so that a long conversation lies in many partitions; their numbers keep its order.
     blocks = cut_lineage(
