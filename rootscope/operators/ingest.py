@@ -22,7 +22,7 @@ from rootscope.functions.tags import (canonical_tags, declared_label, declared_v
 from rootscope.session import scratch_path
 from rootscope.sources.catalog import tracked_metrics
 from rootscope.sources.points import latest_copy, usable_value
-from rootscope.sources.sinks import append_new, upsert, with_date
+from rootscope.sources.sinks import append_new, read_partitioned, upsert, with_date
 from rootscope.sources.tables import read_table
 
 SERIES = ["measurement", "field", "series_key"]
@@ -100,7 +100,7 @@ def run_ingest(spark: SparkSession, points: DataFrame, catalog: DataFrame,
     normalized = with_date(normalize_points(points, catalog))
     upsert(spark, normalized, f"{table_root}/points", SERIES + ["ts"],
            ["date", "measurement"], POINTS_TABLE)
-    return spark.read.schema(POINTS_TABLE).parquet(f"{table_root}/points")
+    return read_partitioned(spark, f"{table_root}/points", POINTS_TABLE)
 
 
 def ingest_points_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,18 +4,20 @@ Training uses each metric's newest rows (50,000 by default) across all its serie
 partition-independent split sends a row to training when the first 8 bytes of
 md5(series_key || '|' || ts as ISO text), read as an unsigned number, end in 0-7 modulo 10.
 
-The fit is MLlib's elastic-net linear regression (regParam 1.0, elasticNetParam 0.8, at most 100
-iterations, standardised features, unpenalised intercept). Each metric is a separate fit on
-bounded data; fits are submitted from a small thread pool so Spark runs their jobs side by side.
+The fit is an elastic-net linear regression with MLlib's loss (regParam 1.0, elasticNetParam 0.8,
+standardised features, unpenalised intercept). It needs only the means and products of a metric's
+features and label, which one pass over the rows sums up for all metrics at once; coordinate descent on
+these 21 x 21 numbers then gives the weights, however many rows there are.
 Quality (MAE, R², adjusted R²) for every metric and split is one aggregation pass over the rows
 with predictions written as column expressions, not a per-metric evaluation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +32,9 @@ N_FEATURES = 20
 TRAIN_ROWS = 50_000
 REG_PARAM = 1.0
 ELASTIC_NET = 0.8
-MAX_ITER = 100
+#: Passes through the weights; about where 100 steps of a quasi-Newton fit end up.
+MAX_ITER = 5000
+TOLERANCE = 1e-7
 ACCEPT_R2ADJ = 0.3
 
 MODEL_COLUMNS = ["measurement", "field", "version", "n_rows", "n_train", "intercept",
@@ -108,46 +112,103 @@ def accepted_expr(r2adj: Column, threshold: float = ACCEPT_R2ADJ) -> Column:
                       F.lit(False))
 
 
-def _fit_one(rows: DataFrame, metric: tuple[str, str], inputs: list[str], reg: float,
-             alpha: float, max_iter: int):
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
+def merge_moments(parts: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Count, means and scatter (summed products of deviations from the means) of all parts together."""
+    n, mean, scatter = next(parts)
+    for m, other, more in parts:
+        away = other - mean
+        scatter = scatter + more + np.outer(away, away) * (n * m / (n + m))
+        n, mean = n + m, mean + away * (m / (n + m))
+    return n, mean, scatter
 
-    measurement, field = metric
-    train = rows.where((F.col("measurement") == measurement) & (F.col("field") == field)
-                       & (F.col("split") == "train"))
-    assembled = VectorAssembler(inputCols=inputs, outputCol="_features").transform(train)
-    lr = LinearRegression(featuresCol="_features", labelCol="label", maxIter=max_iter,
-                          regParam=reg, elasticNetParam=alpha, standardization=True,
-                          fitIntercept=True)
-    try:
-        model = lr.fit(assembled)
-        return measurement, field, float(model.intercept), [float(c) for c in model.coefficients]
-    except Exception:
-        return measurement, field, None, None
+
+def feature_moments(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str]) -> DataFrame:
+    """Per key and partition: n, and mean and scatter of the inputs and then the label, in one pass.
+
+    Deviations are taken from means within each part, so large counters lose no digits.
+    """
+    keys, numbers = list(keys), [*inputs, "label"]
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[tuple, tuple] = {}
+        for batch in batches:
+            for key, group in batch.groupby(keys, dropna=False, sort=False):
+                values = group[numbers].to_numpy(float)
+                mean = values.mean(0)
+                part = (len(values), mean, (values - mean).T @ (values - mean))
+                found[key] = merge_moments(iter([found[key], part])) if key in found else part
+        yield pd.DataFrame([(*key, n, mean, scatter.ravel()) for key, (n, mean, scatter) in found.items()],
+                           columns=[*keys, "n", "mean", "scatter"])
+
+    schema = T.StructType([rows.schema[k] for k in keys] + [T.StructField("n", T.LongType())]
+                          + [T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("mean", "scatter")])
+    return rows.select(*keys, *numbers).mapInPandas(sums, schema)
+
+
+def lasso_weights(products: np.ndarray, target: np.ndarray, lasso: float, max_iter: int) -> np.ndarray:
+    """Minimise w'Pw / 2 - t'w + lasso * |w|_1 by coordinate descent from 0, at most max_iter times through w.
+
+    Stopping there matters: where the label is so large that the penalty vanishes, the exact minimum fits
+    a few outliers.
+    """
+    weights, left = np.zeros(len(target)), target.copy()  # left: products of features and residuals
+    for _ in range(max_iter):
+        largest = 0.0
+        for j in range(len(target)):
+            pull = left[j] + products[j, j] * weights[j]
+            new = np.sign(pull) * max(abs(pull) - lasso, 0.0) / products[j, j]
+            left -= products[:, j] * (new - weights[j])
+            largest, weights[j] = max(largest, abs(new - weights[j])), new
+        if largest < TOLERANCE:
+            break
+    return weights
+
+
+def elastic_net(n: int, mean: np.ndarray, scatter: np.ndarray, reg: float = REG_PARAM,
+                alpha: float = ELASTIC_NET, max_iter: int = MAX_ITER) -> tuple[float, np.ndarray] | None:
+    """Intercept and weights that minimise MLlib's elastic-net loss, or None if there is nothing finite to fit.
+
+    With features and label scaled to a standard deviation of 1, the loss is half the mean squared error
+    plus reg / (label's deviation) * (alpha * |w|_1 + (1 - alpha) / 2 * |w|_2^2). Features that do not vary
+    have weight 0, and so have all where the label does not.
+    """
+    if n < 2 or not (np.isfinite(mean).all() and np.isfinite(scatter).all()):
+        return None
+    deviation = np.sqrt(np.diag(scatter) / (n - 1))
+    spread, weights = deviation[-1], np.zeros(len(mean) - 1)
+    varied = np.flatnonzero(deviation[:-1] > 0)
+    if spread > 0 and len(varied):
+        unit = np.where(deviation > 0, deviation, 1)
+        scaled = scatter / n / np.outer(unit, unit)
+        ridge = reg / spread * (1 - alpha) * np.eye(len(varied))
+        found = lasso_weights(scaled[np.ix_(varied, varied)] + ridge, scaled[varied, -1], reg / spread * alpha, max_iter)
+        weights[varied] = found * spread / deviation[varied]
+    return float(mean[-1] - mean[:-1] @ weights), weights
 
 
 def fit_models(rows: DataFrame, inputs: Sequence[str], reg: float = REG_PARAM,
-               alpha: float = ELASTIC_NET, max_iter: int = MAX_ITER,
-               parallelism: int = 8) -> DataFrame:
-    """Fit one model per metric present in rows; a metric whose fit fails gets null weights."""
-    spark = rows.sparkSession
-    inputs = list(inputs)
-    metrics = [(r["measurement"], r["field"]) for r in
-               rows.select(*METRIC).distinct().collect()]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = list(pool.map(lambda m: _fit_one(rows, m, inputs, reg, alpha, max_iter), metrics))
-    schema = T.StructType([
-        T.StructField("measurement", T.StringType()), T.StructField("field", T.StringType()),
-        T.StructField("intercept", T.DoubleType()),
-        T.StructField("coefficients", T.ArrayType(T.DoubleType()))])
-    return spark.createDataFrame(fitted, schema)
+               alpha: float = ELASTIC_NET) -> DataFrame:
+    """One model per metric, fitted to its rows of the split 'train' in one pass over all metrics.
+
+    A metric without two such rows, or with values that are not finite, gets null weights.
+    """
+    def fit(parts: pd.DataFrame) -> pd.DataFrame:
+        size = len(inputs) + 1
+        moments = merge_moments((n, np.asarray(m), np.asarray(s).reshape(size, size))
+                                for n, m, s in zip(parts["n"], parts["mean"], parts["scatter"]))
+        intercept, weights = elastic_net(*moments, reg, alpha) or (None, None)
+        return parts[METRIC].head(1).assign(intercept=intercept, coefficients=[weights])
+
+    schema = T.StructType([rows.schema[k] for k in METRIC] + [
+        T.StructField("intercept", T.DoubleType()), T.StructField("coefficients", T.ArrayType(T.DoubleType()))])
+    moments = feature_moments(rows.where(F.col("split") == "train"), METRIC, inputs)
+    fitted = moments.groupBy(*METRIC).applyInPandas(fit, schema)
+    return rows.select(*METRIC).distinct().join(fitted, METRIC, "left")
 
 
 def train_models(features: DataFrame, label: str = "value", inputs: Sequence[str] | None = None,
                  n: int = TRAIN_ROWS, previous: DataFrame | None = None,
-                 reg: float = REG_PARAM, alpha: float = ELASTIC_NET,
-                 max_iter: int = MAX_ITER) -> DataFrame:
+                 reg: float = REG_PARAM, alpha: float = ELASTIC_NET) -> DataFrame:
     """Train, measure and gate one model per metric; returns new rows for the models table.
 
     previous (an existing models table) sets the version numbers: each metric's next version.
@@ -156,8 +217,7 @@ def train_models(features: DataFrame, label: str = "value", inputs: Sequence[str
 
     inputs = list(inputs or feature_names("value"))
     rows = cut_lineage(training_rows(features, label, inputs, n))
-    fitted = fit_models(rows, inputs, reg, alpha, max_iter)
-    fitted = cut_lineage(fitted)
+    fitted = cut_lineage(fit_models(rows, inputs, reg, alpha))
     quality = quality_by_split(rows, fitted.where(F.col("intercept").isNotNull()), inputs)
     train_q = quality.where(F.col("split") == "train").select(*METRIC, "mae", "r2adj")
     hold_q = quality.where(F.col("split") == "holdout").select(

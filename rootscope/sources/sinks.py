@@ -40,36 +40,82 @@ def with_date(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.withColumn("date", F.to_date(F.col(ts)))
 
 
+#: Columns whose values may be empty, which a folder's name could not tell from null. Their tables are
+#: partitioned by a copy with a letter in front, and keep the column itself as it is.
+ENCODED = {"measurement": "measurement_part"}
+
+
+def _folders(partition_cols: Sequence[str]) -> list[str]:
+    return [ENCODED.get(c, c) for c in partition_cols]
+
+
+def _with_folders(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    return df.withColumns({ENCODED[c]: F.concat(F.lit("m"), c) for c in partition_cols if c in ENCODED})
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """Read a partitioned table with a declared schema, or None when it does not exist yet."""
     if not path_exists(spark, path):
         return None
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).where(_a_row(schema)).select(schema.fieldNames())
+
+
+def read_partitions_of(rows: DataFrame, path: str, partition_cols: Sequence[str],
+                       schema: T.StructType) -> DataFrame:
+    """The stored rows of the partitions that rows fall in; no other partition is read."""
+    folders = _folders(partition_cols)
+    touched = _with_folders(rows.select(*partition_cols), partition_cols).select(folders).distinct()
+    encoded = [T.StructField(f, T.StringType()) for f in folders if f not in schema.fieldNames()]
+    stored = rows.sparkSession.read.schema(T.StructType(schema.fields + encoded)).parquet(path).where(_a_row(schema))
+    same = [stored[f].eqNullSafe(touched[f]) for f in folders]
+    return stored.join(touched, same, "left_semi").select(schema.fieldNames())
+
+
+def _a_row(schema: T.StructType):
+    """False for the rows that only mark an emptied partition."""
+    return F.col("ts").isNotNull() if "ts" in schema.fieldNames() else F.lit(True)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       mode: str = "append") -> None:
     """Write rows clustered by their partition values; large partitions spread over several tasks."""
-    (df.hint("rebalance", *partition_cols)
+    folders = _folders(partition_cols)
+    (_with_folders(df, partition_cols).hint("rebalance", *folders)
        .write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols)
+       .partitionBy(*folders)
        .parquet(path))
 
 
+def replace_days(rows: DataFrame, path: str, days: Sequence, partition_cols: Sequence[str],
+                 schema: T.StructType) -> None:
+    """Let rows, all of the given days (dates), take the place of everything the table holds of them.
+
+    partition_cols start with date. A partition that gets no rows is left with one that has no ts, which
+    readers pass over. Other days stay untouched. A stopped run leaves whole partitions, old or new, and
+    is made good by running it again.
+    """
+    rows = rows.select(schema.fieldNames())
+    stored = read_partitioned(rows.sparkSession, path, schema)
+    if stored is not None:
+        old = stored.where(F.col("date").isin(list(days))).select(*partition_cols).distinct()
+        emptied = old.join(rows.select(*partition_cols).distinct(), list(partition_cols), "left_anti")
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
+    write_partitioned(rows, path, partition_cols, mode="overwrite")
+
+
 def store_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       mode: str = "overwrite") -> DataFrame:
     """Write rows by partition and return the table's rows as stored."""
     write_partitioned(df, path, partition_cols, mode)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+    return read_partitioned(df.sparkSession, path, df.schema)
 
 
 def append_new(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Append the rows that the table does not hold yet, so a repeated batch adds nothing."""
-    existing = read_partitioned(rows.sparkSession, path, rows.schema)
-    if existing is not None:
-        touched = rows.select(*partition_cols).distinct()
-        rows = rows.exceptAll(existing.join(touched, list(partition_cols), "left_semi").select(rows.columns))
+    """Append the different rows that the table does not hold yet, so a repeated batch adds nothing."""
+    rows = rows.distinct()
+    if path_exists(rows.sparkSession, path):
+        rows = rows.subtract(read_partitions_of(rows, path, partition_cols, rows.schema))
     write_partitioned(rows, path, partition_cols)
 
 
@@ -81,16 +127,14 @@ def upsert(spark: SparkSession, new_rows: DataFrame, path: str, keys: Sequence[s
     """
     cols = [f.name for f in schema.fields]
     new_rows = new_rows.select(*cols)
-    existing = read_partitioned(spark, path, schema)
-    if existing is None:
+    if not path_exists(spark, path):
         write_partitioned(new_rows, path, partition_cols, mode="overwrite")
         return
     staging = scratch_path(spark, "upsert-staging")
     new_rows.write.mode("overwrite").parquet(staging + "/new")
     staged_new = spark.read.schema(schema).parquet(staging + "/new")
-    touched = staged_new.select(*partition_cols).distinct()
-    kept = (existing.join(touched, list(partition_cols), "left_semi")
-                    .join(staged_new.select(*keys), list(keys), "left_anti"))
+    existing = read_partitions_of(staged_new, path, partition_cols, schema)
+    kept = existing.join(staged_new.select(*keys), list(keys), "left_anti")
     merged = kept.select(*cols).unionByName(staged_new)
     merged.write.mode("overwrite").parquet(staging + "/merged")
     staged = spark.read.schema(schema).parquet(staging + "/merged")

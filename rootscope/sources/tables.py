@@ -129,6 +129,13 @@ ALERT_RECORDS = T.StructType([
     T.StructField("resolved", T.TimestampType()),
 ])
 
+ALERT_RESOLUTIONS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("threshold_id", T.LongType()),
+    T.StructField("resolved", T.TimestampType()),
+    T.StructField("ingested_at", T.TimestampType()),
+])
+
 METRIC_SOURCES = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("host", T.StringType()),
@@ -138,6 +145,7 @@ METRIC_SOURCES = T.StructType([
 
 SCHEMAS: dict[str, T.StructType] = {
     "metric_points": METRIC_POINTS,
+    "metric_history": METRIC_POINTS,
     "metric_catalog": METRIC_CATALOG,
     "series_exports": SERIES_EXPORTS,
     "articles_archive": ARTICLES_ARCHIVE,
@@ -148,6 +156,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "alert_rules": ALERT_RULES,
     "incident_reports": INCIDENT_REPORTS,
     "alert_records": ALERT_RECORDS,
+    "alert_resolutions": ALERT_RESOLUTIONS,
     "metric_sources": METRIC_SOURCES,
 }
 
@@ -214,5 +223,8 @@ def load_typed(df: DataFrame, keep_strings: bool = True) -> DataFrame:
 
 
 def load_features(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored features table and check its column types."""
-    return load_typed(spark.read.parquet(path))
+    """Read a stored features table, and check its column types before any row is read."""
+    from rootscope.sources.sinks import ENCODED
+
+    table = load_typed(spark.read.parquet(path))
+    return table.where(table["ts"].isNotNull()).drop(*ENCODED.values())  # rows without ts mark emptied partitions

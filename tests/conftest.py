@@ -13,7 +13,8 @@ from rootscope.session import build_session
 
 TABLES = ["metric_points", "series_exports", "metric_catalog", "metric_sources",
           "watched_metrics", "alert_thresholds", "subscribers", "alert_rules",
-          "incident_reports", "alert_records", "articles_archive", "article_searches"]
+          "incident_reports", "alert_records", "articles_archive", "article_searches",
+          "alert_resolutions", "metric_history"]
 
 
 def data_root() -> str:
