@@ -225,7 +225,9 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
         return pd.Series(out, dtype=object)
 
     forth = Window.partitionBy("conv_id").orderBy("block")
-    solved = (ends.repartition("block").withColumn("paths", solve("initials", "faults", "ends", "first", "last"))
+    # A given number of partitions: by the few bytes here, adaptive execution would solve all blocks in one task.
+    partitions = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    solved = (ends.repartition(partitions, "block").withColumn("paths", solve("initials", "faults", "ends", "first", "last"))
               .withColumn("first", F.lag("block").over(forth).isNull()))
     edits = solved.select("conv_id", "block", "initials", "faults", "rows", "first", "paths").mapInPandas(
         _edits, "conv_id string, block long, step int, edit string, fault string, row string, new_role string")
