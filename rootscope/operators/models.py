@@ -155,10 +155,12 @@ def lasso_weights(products: np.ndarray, target: np.ndarray, lasso: float, max_it
     for _ in range(max_iter):
         largest = 0.0
         for j in range(len(target)):
-            pull = left[j] + products[j, j] * weights[j]
-            new = np.sign(pull) * max(abs(pull) - lasso, 0.0) / products[j, j]
-            left -= products[:, j] * (new - weights[j])
-            largest, weights[j] = max(largest, abs(new - weights[j])), new
+            old, own = weights[j], products[j, j]
+            pull = left[j] + own * old
+            new = (pull - lasso) / own if pull > lasso else (pull + lasso) / own if pull < -lasso else 0.0
+            if new != old:
+                left -= products[j] * (new - old)
+                largest, weights[j] = max(largest, abs(new - old)), new
         if largest < TOLERANCE:
             break
     return weights
@@ -202,7 +204,9 @@ def fit_models(rows: DataFrame, inputs: Sequence[str], reg: float = REG_PARAM,
     schema = T.StructType([rows.schema[k] for k in METRIC] + [
         T.StructField("intercept", T.DoubleType()), T.StructField("coefficients", T.ArrayType(T.DoubleType()))])
     moments = feature_moments(rows.where(F.col("split") == "train"), METRIC, inputs)
-    fitted = moments.groupBy(*METRIC).applyInPandas(fit, schema)
+    # A given number of partitions: by the few bytes here, adaptive execution would fit all metrics in one task.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fitted = moments.repartition(partitions, *METRIC).groupBy(*METRIC).applyInPandas(fit, schema)
     return rows.select(*METRIC).distinct().join(fitted, METRIC, "left")
 
 
