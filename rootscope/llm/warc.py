@@ -24,6 +24,7 @@ from rootscope.session import cut_lineage, scratch_path
 
 MAGIC = b"\x1f\x8b\x08"
 BLOCK_BYTES = 1 << 20
+PIECE_BYTES = 1 << 14
 RANGE_BYTES = 64 << 20
 #: Beyond this many ranges, a reading task takes several.
 MAX_TASKS = 100_000
@@ -87,14 +88,25 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
 
 class Archive:
-    """Random access to the records of one archive file."""
+    """Random access to the records of one archive file, which is read in blocks that overlap little."""
 
     def __init__(self, file, size: int):
         self.file, self.size = file, size
+        self.held_at, self.held = 0, b""
 
     def block(self, at: int, length: int = BLOCK_BYTES) -> bytes:
-        self.file.seek(at)
-        return self.file.read(min(length, self.size - at)) if at < self.size else b""
+        """Up to length bytes from at on; as long as they lie in the last block that was read, nothing is read."""
+        length = max(0, min(length, self.size - at))
+        inside = at - self.held_at
+        if inside < 0 or inside + length > len(self.held):
+            self.file.seek(at)
+            self.held_at, self.held, inside = at, self.file.read(min(BLOCK_BYTES, self.size - at)) if length else b"", 0
+        return self.held[inside:inside + length]
+
+    def piece(self, at: int) -> bytes:
+        """Some bytes from at on, of the last block that was read if it holds them."""
+        left = self.held_at + len(self.held) - at
+        return self.block(at, min(PIECE_BYTES, left) if 0 < left <= len(self.held) else PIECE_BYTES)
 
     def is_record(self, at: int) -> bool:
         """Whether a gzip member starts at this place and its text starts as a record."""
@@ -104,34 +116,41 @@ class Archive:
         except zlib.error:
             return False
 
-    def member(self, at: int) -> tuple[bytes, int]:
-        """The text of the member at this place, and where the member ends."""
+    def member(self, at: int) -> tuple[bytes, int] | None:
+        """The text of the member at this place, and where it ends; None if it is damaged or cut off."""
         decoder, parts = zlib.decompressobj(31), []
         while not decoder.eof:
-            data = self.block(at)
+            data = self.piece(at)
+            try:
+                parts.append(decoder.decompress(data))
+            except zlib.error:
+                return None
             if not data:
-                raise EOFError("the archive ends within a record")
-            parts.append(decoder.decompress(data))
+                return None
             at += len(data)
         return b"".join(parts), at - len(decoder.unused_data)
 
     def next_record(self, at: int, end: int) -> int | None:
         """The first record that starts at or after at and before end."""
         while at < end:
-            data = self.block(at, min(BLOCK_BYTES, end - at) + len(MAGIC) - 1)
+            data = self.piece(at)
             found = data.find(MAGIC)
-            while found >= 0:
+            while 0 <= found < end - at:
                 if self.is_record(at + found):
                     return at + found
                 found = data.find(MAGIC, found + 1)
-            at += min(BLOCK_BYTES, end - at)
+            at += max(1, len(data) - len(MAGIC) + 1)
         return None
 
     def records(self, start: int, end: int) -> Iterator[tuple[int, bytes]]:
         """Place and text of every record that starts from start to before end."""
         at = self.next_record(start, end)
         while at is not None and at < end:
-            text, after = self.member(at)
+            found = self.member(at)
+            if found is None:
+                at = self.next_record(at + 1, end)
+                continue
+            text, after = found
             yield at, text
             at = after if after >= end or self.is_record(after) else self.next_record(after, end)
 
@@ -159,7 +178,7 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
 
     Columns: path, position, record_type, record_id, target_uri, refers_to, payload (null for
     revisits), payload_bytes and payload_digest (for revisits as their headers state them). Bytes that
-    belong to no record are passed over; an empty file has no records. Records inside a payload are not
+    belong to no record, and records that are damaged or cut off, are passed over; an empty file has no records. Records inside a payload are not
     read, unless the archive holds them without compression and a range begins before them.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
