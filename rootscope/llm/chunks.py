@@ -8,7 +8,6 @@ are matched by digest. Runs of matching neighbours are then extended to the true
 from __future__ import annotations
 
 from collections.abc import Iterator
-from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -27,6 +26,10 @@ CONTEXT_CHARS = 160
 MIN_CHARS = 160
 
 
+RUN = ["earlier", "low", "high", "start", "end", "low_digest", "high_digest"]
+SIDE = ["after", "digest", "row", "place", "next", "beside", "other", "earlier"]
+
+
 def chunk_ends(data: np.ndarray) -> np.ndarray:
     """The end of each chunk of UTF-8 bytes; the last is the end of the text."""
     if len(data) <= SPAN_BYTES:
@@ -68,11 +71,15 @@ def chunk_text(text: str) -> tuple[np.ndarray, np.ndarray]:
     return digests.view(np.int64), np.cumsum(data & 0xC0 != 0x80)[ends - 1]
 
 
-def _runs(places: np.ndarray) -> list[tuple[int, int]]:
-    """First and last of each run of consecutive numbers."""
-    places = np.sort(places)
-    cuts = np.flatnonzero(np.diff(places) != 1)
-    return list(zip(places[[0, *(cuts + 1)]].tolist(), places[[*cuts, -1]].tolist())) if len(places) else []
+def _runs(chunks: list[np.ndarray], earlier: bool) -> list[dict]:
+    """Each run of neighbouring chunks, given as their places, starts, ends and digests in order."""
+    place, start, end, digest = chunks
+    if not len(place):
+        return []
+    cuts = np.flatnonzero(np.diff(place) != 1)
+    first, last = np.append(0, cuts + 1), np.append(cuts, len(place) - 1)
+    columns = (place[first], place[last], start[first], end[last], digest[first], digest[last])
+    return [dict(zip(RUN, (earlier, *run))) for run in zip(*(c.tolist() for c in columns))]
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -88,38 +95,49 @@ def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The text beside each named chunk, read away from it."""
     for batch in batches:
         out = []
-        for row, text, ends, sides in zip(batch["row"], batch["text"], batch["ends"], batch["sides"]):
+        for row, text, sides in zip(batch["row"], batch["text"], batch["sides"]):
             for side in sides:
-                place = side["place"]
-                if side["after"]:
-                    beside = text[ends[place]:ends[place] + CONTEXT_CHARS]
-                else:
-                    start = ends[place - 1] if place else 0
-                    beside = text[max(0, start - CONTEXT_CHARS):start][::-1]
+                start, end = side["start"], side["end"]
+                beside = (text[end:end + CONTEXT_CHARS] if side["after"] else text[max(0, start - CONTEXT_CHARS):start][::-1])
                 if beside:
-                    out.append((side["after"], side["digest"], row, place, beside[0], beside))
-        yield pd.DataFrame(out, columns=["after", "digest", "row", "place", "next", "beside"])
-
-
-def _shared(group: pd.DataFrame) -> pd.DataFrame:
-    """How many characters beside a chunk any other row shares, and any earlier row."""
-    # In sorted order the nearest text of another row shares the most.
-    group = group.iloc[sorted(range(len(group)), key=group["beside"].tolist().__getitem__)]
-    shared = np.zeros((2, len(group)), np.int64)
-    for step in (1, -1):
-        texts, rows = group["beside"].tolist()[::step], group["row"].tolist()[::step]
-        other, earlier = [], []
-        for i, row in enumerate(rows):
-            other.append(i - 1 if i and rows[i - 1] != row else other[i - 1] if i else -1)
-            at = i - 1
-            while at >= 0 and rows[at] >= row:
-                at = earlier[at]
-            earlier.append(at)
-            for kind, at in enumerate((other[i], at)):
-                if at >= 0:
-                    place = i if step == 1 else len(rows) - 1 - i
-                    shared[kind, place] = max(shared[kind, place], len(commonprefix([texts[at], texts[i]])))
-    return group[["after", "row", "place"]].assign(other=shared[0], earlier=shared[1])
+                    out.append((side["after"], side["digest"], row, side["place"], beside[0], beside, 0, 0))
+        yield pd.DataFrame(out, columns=SIDE)
+
+
+def _shared_length(a: str, b: str) -> int:
+    """How many characters two texts begin with alike."""
+    if a == b:
+        return len(a)
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[:middle] == b[:middle] else (low, middle - 1)
+    return low
+
+
+def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many characters beside a chunk a text sorted before it shares: of any other row, and of an earlier row.
+
+    Of the texts gone by, it is enough to know the least and largest row for each length that the last one
+    shares with them, so a chunk may stand in any number of rows.
+    """
+    chunk, last_row, last = None, 0, ""
+    lengths: list[tuple[int, int, int]] = []  # ascending: shared characters, least row, largest row
+    for batch in batches:
+        others, earliers = batch["other"].tolist(), batch["earlier"].tolist()
+        for i, (after, digest, row, beside) in enumerate(zip(*(batch[c] for c in ("after", "digest", "row", "beside")))):
+            if chunk != (after, digest):
+                chunk, lengths = (after, digest), []
+            else:
+                shared, least, largest = _shared_length(last, beside), last_row, last_row
+                while lengths and lengths[-1][0] >= shared:
+                    _, low, high = lengths.pop()
+                    least, largest = min(least, low), max(largest, high)
+                lengths.append((shared, least, largest))
+            last_row, last = row, beside
+            others[i] = max(others[i], next((n for n, low, high in reversed(lengths) if low != row or high != row), 0))
+            earliers[i] = max(earliers[i], next((n for n, low, _ in reversed(lengths) if low < row), 0))
+        yield batch.assign(other=others, earlier=earliers)
 
 
 def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -131,14 +149,18 @@ def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     shares. Rows without such passages, null and empty texts are not returned. Rows that repeat a doc_id,
     or have none, count as documents of their own.
     """
-    @F.pandas_udf("digests array<long>, ends array<long>")
+    @F.pandas_udf("digests array<long>, ends array<int>")
     def cut(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([chunk_text(text or "") for text in texts], columns=["digests", "ends"])
 
-    @F.pandas_udf("array<struct<earlier: boolean, low: int, high: int>>")
-    def runs_of(places: pd.Series, copies: pd.Series) -> pd.Series:
-        return pd.Series([[{"earlier": kind, "low": low, "high": high} for kind, of in ((False, a), (True, b))
-                           for low, high in _runs(np.asarray(of, np.int64))] for a, b in zip(places, copies)], dtype=object)
+    @F.pandas_udf("array<struct<earlier: boolean, low: int, high: int, start: int, end: int, low_digest: long, high_digest: long>>")
+    def runs_of(place: pd.Series, start: pd.Series, end: pd.Series, digest: pd.Series, copied: pd.Series) -> pd.Series:
+        out = []
+        for *chunks, copies in zip(place, start, end, digest, copied):
+            order = np.argsort(chunks[0])
+            chunks, copies = [of[order] for of in chunks], copies[order].astype(bool)
+            out.append(_runs(chunks, False) + _runs([of[copies] for of in chunks], True))
+        return pd.Series(out, dtype=object)
 
     @F.pandas_udf("array<struct<start: long, end: long, copied_chars: long>>")
     def passages(spans: pd.Series) -> pd.Series:
@@ -152,24 +174,30 @@ def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     # Stored, so that each row keeps its number.
     rows = cut_lineage(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text", cut("text").alias("chunks"))
                        .select("doc_id", "row", "text", "chunks.*"))
-    chunks = rows.select("row", F.posexplode("digests").alias("place", "digest"))
+    end = F.get("ends", "place")
+    start = F.when(F.col("place") > 0, F.get("ends", F.col("place") - 1)).otherwise(F.lit(0))
+    chunks = (rows.select("row", "ends", F.posexplode("digests").alias("place", "digest"))
+              .select("row", "place", "digest", start.alias("start"), end.alias("end")))
     repeated = (chunks.groupBy("digest").agg(F.min("row").alias("first"), F.max("row").alias("last"))
                 .where("first < last").select("digest", "first"))
-    found = (chunks.join(repeated, "digest").groupBy("row")
-             .agg(F.collect_list("place").alias("places"), F.collect_list(F.when(F.col("first") < F.col("row"), F.col("place"))).alias("copies"))
-             .select("row", F.explode(runs_of("places", "copies")).alias("run")).select("row", "run.*"))
-    start = F.when(F.col("low") > 0, F.get("ends", F.col("low") - 1)).otherwise(F.lit(0))
-    runs = cut_lineage(found.join(rows, "row").select(
-        "row", "earlier", "low", "high", start.alias("start"), F.get("ends", "high").alias("end"),
-        F.get("digests", "low").alias("low_digest"), F.get("digests", "high").alias("high_digest")))
+    # The places of repeated chunks are few beside all chunks, and all that the steps below need.
+    places = cut_lineage(chunks.join(repeated, "digest").select(*chunks.columns, (F.col("first") < F.col("row")).alias("copied")))
+    of_row = places.groupBy("row").agg(F.collect_list(F.struct("place", "start", "end", "digest", "copied")).alias("chunks"))
+    runs = cut_lineage(of_row.select("row", F.explode(runs_of(*(F.col(f"chunks.{name}") for name in (
+        "place", "start", "end", "digest", "copied")))).alias("run")).select("row", "run.*"))
 
     sought = (runs.select(F.lit(False).alias("after"), F.col("low_digest").alias("digest"))
               .union(runs.select(F.lit(True), "high_digest")).distinct())
-    sides = chunks.join(sought, "digest").groupBy("row").agg(F.collect_list(F.struct("after", "place", "digest")).alias("sides"))
+    sides = places.join(sought, "digest").groupBy("row").agg(
+        F.collect_list(F.struct("after", "place", "digest", "start", "end")).alias("sides"))
+    side = "after boolean, digest long, row long, place int, next string, beside string, other int, earlier int"
+    # In sorted order the nearest text of another row shares the most. One pass looks back, and one ahead: its
+    # order is the exact reverse, equal texts included.
+    order = ["after", "digest", "beside", "row", "place"]
     shared = cut_lineage(
-        sides.join(rows, "row").select("row", "text", "ends", "sides")
-        .mapInPandas(_contexts, "after boolean, digest long, row long, place int, next string, beside string")
-        .groupBy("after", "digest", "next").applyInPandas(_shared, "after boolean, row long, place int, other long, earlier long"))
+        sides.join(rows, "row").select("row", "text", "sides").mapInPandas(_contexts, side)
+        .repartition("after", "digest", "next").sortWithinPartitions(*order).mapInPandas(_shared, side)
+        .sortWithinPartitions(*order, ascending=False).mapInPandas(_shared, side).select("after", "row", "place", "other", "earlier"))
     beside = lambda after, place, name: shared.where(F.col("after") == after).select(
         "row", F.col("place").alias(place), F.struct("other", "earlier").alias(name))
     more = lambda name: F.coalesce(F.when(F.col("earlier"), F.col(name)["earlier"]).otherwise(F.col(name)["other"]), F.lit(0))
