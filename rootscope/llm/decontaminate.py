@@ -40,15 +40,12 @@ def item_windows(benchmark: DataFrame, size: int) -> DataFrame:
 
 
 def _anchors(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """For each window that can occur, its rarest word over all documents and where it stands in it.
-
-    Here words match in any case, which is quicker to find out and adds a few places to verify.
-    """
-    vocabulary = windows.select(F.explode("window").alias("word")).select(F.lower("word").alias("word")).distinct()
-    counts = (docs.select(F.explode(words_of(F.lower("text"))).alias("word"))
+    """For each window that can occur, its rarest word over all documents and where it stands in it."""
+    vocabulary = windows.select(F.explode("window").alias("word")).distinct()
+    counts = (docs.select(F.explode(words_of(small_letters(F.col("text")))).alias("word"))
               .join(broadcast_if_small(vocabulary), "word").groupBy("word").agg(F.count("*").alias("n")))
     return (windows.select("phrase", "length", "items", F.posexplode("window").alias("at", "word"))
-            .withColumn("word", F.lower("word")).join(counts, "word", "left").groupBy("phrase", "length", "items")
+            .join(counts, "word", "left").groupBy("phrase", "length", "items")
             .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "at")).alias("rarest"))
             .where("rarest.n > 0").select("phrase", "length", "items", "rarest.word", "rarest.at"))
 
@@ -62,7 +59,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
     of docs that repeat a doc_id, or have none, are judged by their own texts.
     """
     anchors = cut_lineage(_anchors(docs, cut_lineage(item_windows(benchmark, window_words))))
-    words = docs.select("doc_id", words_of(F.lower("text")).alias("words"))
+    words = docs.select("doc_id", words_of(small_letters(F.col("text"))).alias("words"))
     start = F.col("pos") - F.col("at")
     places = (words.select("doc_id", F.size("words").alias("n_words"), F.posexplode("words").alias("pos", "word"))
               .join(broadcast_if_small(anchors), "word")

@@ -37,7 +37,8 @@ def found(docs, benchmark, size):
 
 
 def test_equals_word_by_word_search(spark):
-    items = [(1, "a b c d e"), (2, "B, c; D e f"), (10, "über ÜBER x"), (3, "a"), (4, None), (5, " .!"), (None, "q r s")]
+    items = [(1, "a b c d e"), (2, "B, c; D e f"), (10, "über ÜBER x"), (3, "a"), (4, None), (5, " .!"), (None, "q r s"),
+             (6, "ΟΔΟΣ'ΑΒΓ"), (7, "İ ΣΑΣ i̇")]
     docs = [(1, "x A b-C d e f"), (2, None), (3, ""), (4, "...a b"), (5, "über ÜBER x"), (6, "über über x"), (7, "b c d"),
             (8, "a a a a"), (8, "b c"), (None, "q r s t"), (None, "none"), (9, "K c d e K")]
     frame = spark.createDataFrame([(i, t, [1], "z") for i, t in docs],
