@@ -7,9 +7,12 @@ brute-force spans, found by dynamic programming over its characters.
 
 from __future__ import annotations
 
+import base64
 import math
+import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,20 +37,39 @@ secret test user guest root default example changeme pass word love hello freedo
 server database token access key public private demo sample dummy your here none null true false string value
 the and for that with this from have""".split()
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
-RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 2)}
 WALKS = "|".join([*KEYBOARD_ROWS, *(row[::-1] for row in KEYBOARD_ROWS)])
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
+#: Vocabularies of public tokenizers: byte sequences and their ranks, more common ones first.
+VOCABULARIES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
 UNSPELL = str.maketrans("013457@$!", "oieastasi")
 MIN_GUESSES_LOG10 = 10.0
 
 
+@cache
+def word_ranks(folder: str) -> dict[str, int]:
+    """How many guesses it takes to reach a word: first COMMON_WORDS, then the words that vocabularies hold whole."""
+    ranks: dict[str, int] = {}
+    for name in VOCABULARIES:
+        with open(os.path.join(folder, name), "rb") as lines:
+            for token, rank in map(bytes.split, lines):
+                word = base64.b64decode(token).decode("utf-8", "replace")
+                if len(word) > 3 and word[0] == " " and word[1:].isalpha():
+                    word, rank = word[1:].lower(), int(rank) + len(COMMON_WORDS)
+                    ranks[word] = min(rank, ranks.get(word, rank))
+    return ranks | {word: rank for rank, word in enumerate(COMMON_WORDS, 2)}
+
+
 def _alphabet(char: str) -> int:
     return 10 if char.isdigit() else 26 if char.isascii() and char.isalpha() else 33 if char.isascii() else 100
 
 
 def guesses_log10(value: str) -> float:
-    """The decimal logarithm of the guesses that the cheapest segmentation of value takes."""
+    """The decimal logarithm of the guesses that the cheapest segmentation of value takes.
+
+    Words are priced by the vocabularies in the folder that the variable TOKENIZER_DIR names.
+    """
+    ranks = word_ranks(os.environ["TOKENIZER_DIR"])
     lower = value.lower()
     plain = lower.translate(UNSPELL) if len(lower) == len(value) else lower
     cost = [0.0] + [math.inf] * len(value)
@@ -56,11 +78,11 @@ def guesses_log10(value: str) -> float:
         cost[end] = cost[end - 1] + math.log10(_alphabet(value[end - 1]))
         for start in range(max(0, end - 16), end - 2):
             part = lower[start:end]
-            spelled = part if part in RANKS else plain[start:end]
+            spelled = part if part in ranks else plain[start:end]
             options = []
-            if spelled in RANKS:  # twice the guesses for capitals, and again for digits as letters
+            if spelled in ranks:  # twice the guesses for capitals, and again for digits as letters
                 changes = (value[start:end] != part) + (spelled != part)
-                options.append(math.log10(RANKS[spelled] * 2**changes))
+                options.append(math.log10(ranks[spelled] * 2**changes))
             if part in WALKS:
                 options.append(math.log10(4 * len(KEYBOARD_ROWS) * 10 * len(part)))
             if DATE.fullmatch(part):

@@ -7,7 +7,6 @@ softmax and the probability under which a prediction is rejected are set on rows
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rootscope.functions.joins import broadcast_if_small
 from rootscope.llm.quality import held_out
+from rootscope.session import cut_lineage
 
 BUCKETS = 1 << 13
 DIMENSIONS = 16
@@ -24,7 +25,6 @@ MAX_TEXTS = 6000
 EPOCHS = 12
 MAX_ERROR = 0.01
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: Bytes other than letters count as spaces.
 LETTERS = np.full(256, 32, np.uint32)
 LETTERS[97:123] = np.arange(97, 123)
@@ -104,8 +104,9 @@ def fit_languages(texts: list[tuple[np.ndarray, np.ndarray]], languages: list[st
 def train_languages(docs: DataFrame, max_texts: int = MAX_TEXTS) -> LanguageModel:
     """Learn from docs (text, lang); at most max_texts different rows, chosen by a hash of their texts.
 
-    Rows without a language or a letter are passed over. The hash range is set by the number of usable
-    rows, so that about max_texts rows leave their partitions, however many there are. One task fits
+    Rows without a language or a letter are passed over. Each language has an equal part of max_texts, so a
+    rare one keeps its texts however many others there are. Hash ranges are set by the counts, so that about
+    max_texts rows leave their partitions. One task fits
     that sample, and only the model reaches the driver.
     """
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,9 +121,13 @@ def train_languages(docs: DataFrame, max_texts: int = MAX_TEXTS) -> LanguageMode
                             "temperature": [model.temperature], "min_probability": [model.min_probability]})
 
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    rank = F.xxhash64("text")
-    last = int(min(1.0, max_texts / max(1, usable.count())) * (2**64 - 2**11)) - 2**63
-    chosen = usable.where(rank <= last).distinct().orderBy(rank, "lang").limit(max_texts).coalesce(1)
+    counts = cut_lineage(usable.groupBy("lang").agg(F.count("*").alias("n")))
+    share = F.least(F.lit(1.0), F.lit(max_texts / max(1, counts.count())) / F.col("n"))
+    # Where a text's hash lies in its language's range: under 1 for those to take, whatever the language's size.
+    place = (F.xxhash64("text") / F.lit(2.0**64) + 0.5) / F.col("share")
+    chosen = (usable.join(broadcast_if_small(counts.select("lang", share.alias("share"))), "lang")
+              .withColumn("place", place).where("place < 1").distinct().orderBy("place", "text", "lang").limit(max_texts)
+              .select("text", "lang").coalesce(1))
     found = chosen.mapInPandas(fit, "languages array<string>, table binary, temperature double, "
                                     "min_probability double").first()
     if found is None:
@@ -141,7 +146,7 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
     def identify(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            if text is None or not model.languages or not LETTER.search(text):
+            if text is None or not model.languages or not any(map(str.isalpha, text)):
                 rows.append((UNDETERMINED, 0.0, False))
                 continue
             counts = subword_counts(text)
