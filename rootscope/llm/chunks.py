@@ -26,8 +26,8 @@ CONTEXT_CHARS = 160
 MIN_CHARS = 160
 
 
-RUN = ["earlier", "low", "high", "start", "end", "low_digest", "high_digest"]
-SIDE = ["after", "digest", "row", "place", "next", "beside", "other", "earlier"]
+RUN = ["earlier", "low", "high", "low_digest", "high_digest"]
+SIDE = ["after", "digest", "row", "at", "beside", "other", "earlier"]
 
 
 def chunk_ends(data: np.ndarray) -> np.ndarray:
@@ -71,14 +71,13 @@ def chunk_text(text: str) -> tuple[np.ndarray, np.ndarray]:
     return digests.view(np.int64), np.cumsum(data & 0xC0 != 0x80)[ends - 1]
 
 
-def _runs(chunks: list[np.ndarray], earlier: bool) -> list[dict]:
-    """Each run of neighbouring chunks, given as their places, starts, ends and digests in order."""
-    place, start, end, digest = chunks
-    if not len(place):
+def _runs(start: np.ndarray, end: np.ndarray, digest: np.ndarray, earlier: bool) -> list[dict]:
+    """Where each run of neighbouring chunks begins and ends; the chunks are given in order."""
+    if not len(start):
         return []
-    cuts = np.flatnonzero(np.diff(place) != 1)
-    first, last = np.append(0, cuts + 1), np.append(cuts, len(place) - 1)
-    columns = (place[first], place[last], start[first], end[last], digest[first], digest[last])
+    cuts = np.flatnonzero(start[1:] != end[:-1])
+    first, last = np.append(0, cuts + 1), np.append(cuts, len(start) - 1)
+    columns = (start[first], end[last], digest[first], digest[last])
     return [dict(zip(RUN, (earlier, *run))) for run in zip(*(c.tolist() for c in columns))]
 
 
@@ -97,10 +96,10 @@ def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for row, text, sides in zip(batch["row"], batch["text"], batch["sides"]):
             for side in sides:
-                start, end = side["start"], side["end"]
-                beside = (text[end:end + CONTEXT_CHARS] if side["after"] else text[max(0, start - CONTEXT_CHARS):start][::-1])
+                at = side["at"]
+                beside = text[at:at + CONTEXT_CHARS] if side["after"] else text[max(0, at - CONTEXT_CHARS):at][::-1]
                 if beside:
-                    out.append((side["after"], side["digest"], row, side["place"], beside[0], beside, 0, 0))
+                    out.append((side["after"], side["digest"], row, at, beside, 0, 0))
         yield pd.DataFrame(out, columns=SIDE)
 
 
@@ -153,13 +152,14 @@ def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     def cut(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([chunk_text(text or "") for text in texts], columns=["digests", "ends"])
 
-    @F.pandas_udf("array<struct<earlier: boolean, low: int, high: int, start: int, end: int, low_digest: long, high_digest: long>>")
-    def runs_of(place: pd.Series, start: pd.Series, end: pd.Series, digest: pd.Series, copied: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<struct<earlier: boolean, low: int, high: int, low_digest: long, high_digest: long>>")
+    def runs_of(ends: pd.Series, lengths: pd.Series, digests: pd.Series, copied: pd.Series) -> pd.Series:
         out = []
-        for *chunks, copies in zip(place, start, end, digest, copied):
-            order = np.argsort(chunks[0])
-            chunks, copies = [of[order] for of in chunks], copies[order].astype(bool)
-            out.append(_runs(chunks, False) + _runs([of[copies] for of in chunks], True))
+        for end, length, digest, copies in zip(ends, lengths, digests, copied):
+            order = np.argsort(end)
+            end, digest, copies = end[order], digest[order], copies[order].astype(bool)
+            start = end - length[order]
+            out.append(_runs(start, end, digest, False) + _runs(start[copies], end[copies], digest[copies], True))
         return pd.Series(out, dtype=object)
 
     @F.pandas_udf("array<struct<start: long, end: long, copied_chars: long>>")
@@ -176,34 +176,36 @@ def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
                        .select("doc_id", "row", "text", "chunks.*"))
     end = F.get("ends", "place")
     start = F.when(F.col("place") > 0, F.get("ends", F.col("place") - 1)).otherwise(F.lit(0))
+    # All chunks are shuffled, so each is no more than its digest and place.
     chunks = (rows.select("row", "ends", F.posexplode("digests").alias("place", "digest"))
-              .select("row", "place", "digest", start.alias("start"), end.alias("end")))
+              .select("row", "digest", end.alias("end"), (end - start).cast("short").alias("length")))
     repeated = (chunks.groupBy("digest").agg(F.min("row").alias("first"), F.max("row").alias("last"))
                 .where("first < last").select("digest", "first"))
     # The places of repeated chunks are few beside all chunks, and all that the steps below need.
     places = cut_lineage(chunks.join(repeated, "digest").select(*chunks.columns, (F.col("first") < F.col("row")).alias("copied")))
-    of_row = places.groupBy("row").agg(F.collect_list(F.struct("place", "start", "end", "digest", "copied")).alias("chunks"))
-    runs = cut_lineage(of_row.select("row", F.explode(runs_of(*(F.col(f"chunks.{name}") for name in (
-        "place", "start", "end", "digest", "copied")))).alias("run")).select("row", "run.*"))
+    fields = ("end", "length", "digest", "copied")
+    of_row = places.groupBy("row").agg(F.collect_list(F.struct(*fields)).alias("chunks"))
+    runs = cut_lineage(of_row.select("row", F.explode(runs_of(*(F.col(f"chunks.{name}") for name in fields))).alias("run"))
+                       .select("row", "run.*"))
 
     sought = (runs.select(F.lit(False).alias("after"), F.col("low_digest").alias("digest"))
               .union(runs.select(F.lit(True), "high_digest")).distinct())
-    sides = places.join(sought, "digest").groupBy("row").agg(
-        F.collect_list(F.struct("after", "place", "digest", "start", "end")).alias("sides"))
-    side = "after boolean, digest long, row long, place int, next string, beside string, other int, earlier int"
+    at = F.when(F.col("after"), F.col("end")).otherwise(F.col("end") - F.col("length"))
+    sides = places.join(sought, "digest").groupBy("row").agg(F.collect_list(F.struct("after", "digest", at.alias("at"))).alias("sides"))
+    side = "after boolean, digest long, row long, at int, beside string, other int, earlier int"
     # In sorted order the nearest text of another row shares the most. One pass looks back, and one ahead: its
     # order is the exact reverse, equal texts included.
-    order = ["after", "digest", "beside", "row", "place"]
+    order = ["after", "digest", "beside", "row", "at"]
     shared = cut_lineage(
         sides.join(rows, "row").select("row", "text", "sides").mapInPandas(_contexts, side)
-        .repartition("after", "digest", "next").sortWithinPartitions(*order).mapInPandas(_shared, side)
-        .sortWithinPartitions(*order, ascending=False).mapInPandas(_shared, side).select("after", "row", "place", "other", "earlier"))
-    beside = lambda after, place, name: shared.where(F.col("after") == after).select(
-        "row", F.col("place").alias(place), F.struct("other", "earlier").alias(name))
+        .repartition("after", "digest", F.substring("beside", 1, 1)).sortWithinPartitions(*order).mapInPandas(_shared, side)
+        .sortWithinPartitions(*order, ascending=False).mapInPandas(_shared, side).select("after", "row", "at", "other", "earlier"))
+    beside = lambda after, at, name: shared.where(F.col("after") == after).select(
+        "row", F.col("at").alias(at), F.struct("other", "earlier").alias(name))
     more = lambda name: F.coalesce(F.when(F.col("earlier"), F.col(name)["earlier"]).otherwise(F.col(name)["other"]), F.lit(0))
     spans = (runs.join(beside(False, "low", "left"), ["row", "low"], "left").join(beside(True, "high", "right"), ["row", "high"], "left")
-             .groupBy("row").agg(F.collect_list(F.struct("earlier", (F.col("start") - more("left")).alias("start"),
-                                                         (F.col("end") + more("right")).alias("end"))).alias("spans")))
+             .groupBy("row").agg(F.collect_list(F.struct("earlier", (F.col("low") - more("left")).alias("start"),
+                                                         (F.col("high") + more("right")).alias("end"))).alias("spans")))
     return (spans.join(rows.select("row", "doc_id"), "row").select("doc_id", F.explode(passages("spans")).alias("passage"))
             .select("doc_id", "passage.*"))
 
