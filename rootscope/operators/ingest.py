@@ -54,24 +54,31 @@ def quarantine(points: DataFrame, catalog: DataFrame) -> DataFrame:
                                        .otherwise(F.lit("NaN value"))))
 
 
-def normalize_points(points: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per (measurement, field, series_key, ts) of tracked metrics.
+def series_rows(points: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Usable raw rows of tracked metrics with their series.
 
-    Columns: measurement, field, series_key, tags, ts, value (mean of the raw points mapped
-    here), n_points.
+    Columns: ts, measurement, field, value, ingested_at, tag_set, series_key, tags.
     """
-    # (measurement, field, ts) is part of both fold keys, so one shuffle on it serves both, and
-    # the per-row tag work below runs after the shuffle, spread over its partitions.
+    # (measurement, field, ts) is part of the keys of raw and of normalized points, so one shuffle on it
+    # serves both folds, and the per-row tag work below runs after the shuffle, spread over its partitions.
     rows = (tracked_rows(points, catalog).where(usable_value("value"))
             .repartition("measurement", "field", "ts"))
     tags = canonical_tags("tags")
     values = declared_values(tags, F.col("tag_keys"))
-    rows = rows.select(
+    return rows.select(
         "ts", "measurement", "field", "value", "ingested_at",
         tags.alias("tag_set"),
         series_key(values).alias("series_key"),
         declared_label(F.col("tag_keys"), values).alias("tags"))
-    raw = (rows.groupBy("measurement", "field", "series_key", "ts", "tag_set")
+
+
+def normalize_points(points: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per (measurement, field, series_key, ts) of tracked metrics.
+
+    Columns: measurement, field, series_key, tags, ts, value (mean of the raw points mapped
+    here), n_points.
+    """
+    raw = (series_rows(points, catalog).groupBy("measurement", "field", "series_key", "ts", "tag_set")
                .agg(latest_copy().alias("value"), F.first("tags").alias("tags")))
     return (raw.groupBy("measurement", "field", "series_key", "ts")
                .agg(F.first("tags").alias("tags"),
