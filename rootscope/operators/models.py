@@ -93,8 +93,13 @@ def quality_by_split(rows: DataFrame, models: DataFrame, inputs: Sequence[str],
     scored = rows.join(m, METRIC, "inner").withColumn("prediction", predict_expr(inputs))
     both = scored.select(*METRIC, "split", "label", "prediction").unionByName(
         scored.select(*METRIC, F.lit("all").alias("split"), "label", "prediction"))
+    return fit_quality(both, [*METRIC, "split"], n_features)
+
+
+def fit_quality(scored: DataFrame, keys: Sequence[str], n_features: int = N_FEATURES) -> DataFrame:
+    """n, MAE, R² and adjusted R² of prediction against label for each value of the keys."""
     resid = F.col("label") - F.col("prediction")
-    agg = (both.groupBy(*METRIC, "split")
+    agg = (scored.groupBy(*keys)
                .agg(F.count(F.lit(1)).alias("n"),
                     F.avg(F.abs(resid)).alias("mae"),
                     F.sum(resid * resid).alias("_ss_res"),
@@ -103,7 +108,7 @@ def quality_by_split(rows: DataFrame, models: DataFrame, inputs: Sequence[str],
                 1 - F.col("_ss_res") / F.col("_ss_tot"))
     r2adj = 1 - (1 - F.col("r2")) * (F.col("n") - 1) / (F.col("n") - n_features - 1)
     return (agg.withColumn("r2", r2).withColumn("r2adj", r2adj)
-               .select(*METRIC, "split", "n", "mae", "r2", "r2adj"))
+               .select(*keys, "n", "mae", "r2", "r2adj"))
 
 
 def accepted_expr(r2adj: Column, threshold: float = ACCEPT_R2ADJ) -> Column:
@@ -166,13 +171,42 @@ def lasso_weights(products: np.ndarray, target: np.ndarray, lasso: float, max_it
     return weights
 
 
+def best_weights(products: np.ndarray, target: np.ndarray, lasso: float, max_steps: int = 1000) -> np.ndarray:
+    """The exact minimum of the same loss, found by solving for the weights that are not 0.
+
+    The weight whose pull exceeds the penalty most joins them; one that would change its sign on the way to the
+    solution leaves at 0. max_steps only guards against rounding that lets a weight join and leave forever.
+    """
+    weights = np.zeros(len(target))
+    for _ in range(max_steps):
+        pull = target - products @ weights
+        excess = np.where(weights == 0, np.abs(pull) - lasso, 0.0)
+        joins = int(np.argmax(excess))
+        if excess[joins] <= 1e-10:
+            break
+        signs = np.sign(weights)
+        signs[joins] = np.sign(pull[joins])
+        while True:
+            used, goal = np.flatnonzero(signs), np.zeros(len(target))
+            goal[used] = np.linalg.lstsq(products[np.ix_(used, used)], target[used] - lasso * signs[used], rcond=None)[0]
+            turned = np.flatnonzero(goal * signs < 0)
+            if not len(turned):
+                break
+            shares = weights[turned] / (weights[turned] - goal[turned])
+            weights = weights + shares.min() * (goal - weights)
+            leaves = turned[np.argmin(shares)]
+            weights[leaves] = signs[leaves] = 0.0
+        weights = goal
+    return weights
+
+
 def elastic_net(n: int, mean: np.ndarray, scatter: np.ndarray, reg: float = REG_PARAM,
-                alpha: float = ELASTIC_NET, max_iter: int = MAX_ITER) -> tuple[float, np.ndarray] | None:
+                alpha: float = ELASTIC_NET, max_iter: int | None = MAX_ITER) -> tuple[float, np.ndarray] | None:
     """Intercept and weights that minimise MLlib's elastic-net loss, or None if there is nothing finite to fit.
 
     With features and label scaled to a standard deviation of 1, the loss is half the mean squared error
     plus reg / (label's deviation) * (alpha * |w|_1 + (1 - alpha) / 2 * |w|_2^2). Features that do not vary
-    have weight 0, and so have all where the label does not.
+    have weight 0, and so have all where the label does not. max_iter None asks for the exact minimum.
     """
     if n < 2 or not (np.isfinite(mean).all() and np.isfinite(scatter).all()):
         return None
@@ -183,7 +217,8 @@ def elastic_net(n: int, mean: np.ndarray, scatter: np.ndarray, reg: float = REG_
         unit = np.where(deviation > 0, deviation, 1)
         scaled = scatter / n / np.outer(unit, unit)
         ridge = reg / spread * (1 - alpha) * np.eye(len(varied))
-        found = lasso_weights(scaled[np.ix_(varied, varied)] + ridge, scaled[varied, -1], reg / spread * alpha, max_iter)
+        loss = (scaled[np.ix_(varied, varied)] + ridge, scaled[varied, -1], reg / spread * alpha)
+        found = best_weights(*loss) if max_iter is None else lasso_weights(*loss, max_iter)
         weights[varied] = found * spread / deviation[varied]
     return float(mean[-1] - mean[:-1] @ weights), weights
 
