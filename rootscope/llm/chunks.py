@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,9 +93,11 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The text beside each named chunk, read away from it."""
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         out = []
-        for row, text, sides in zip(batch["row"], batch["text"], batch["sides"]):
+        for row, packed, sides in zip(batch["row"], batch["packed"], batch["sides"]):
+            text = unpack(packed).decode()
             for side in sides:
                 at = side["at"]
                 beside = text[at:at + CONTEXT_CHARS] if side["after"] else text[max(0, at - CONTEXT_CHARS):at][::-1]
@@ -148,9 +151,11 @@ def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     shares. Rows without such passages, null and empty texts are not returned. Rows that repeat a doc_id,
     or have none, count as documents of their own.
     """
-    @F.pandas_udf("digests array<long>, ends array<int>")
+    @F.pandas_udf("digests array<long>, ends array<int>, packed binary")
     def cut(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([chunk_text(text or "") for text in texts], columns=["digests", "ends"])
+        pack = zstandard.ZstdCompressor().compress
+        return pd.DataFrame([(*chunk_text(text or ""), pack((text or "").encode())) for text in texts],
+                            columns=["digests", "ends", "packed"])
 
     @F.pandas_udf("array<struct<earlier: boolean, low: int, high: int, low_digest: long, high_digest: long>>")
     def runs_of(ends: pd.Series, lengths: pd.Series, digests: pd.Series, copied: pd.Series) -> pd.Series:
@@ -171,9 +176,9 @@ def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
                         for a, b in whole if b - a >= min_chars])
         return pd.Series(out, dtype=object)
 
-    # Stored, so that each row keeps its number.
-    rows = cut_lineage(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text", cut("text").alias("chunks"))
-                       .select("doc_id", "row", "text", "chunks.*"))
+    # Stored, so that each row keeps its number. Texts are compressed, as they are shuffled once.
+    rows = cut_lineage(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), cut("text").alias("chunks"))
+                       .select("doc_id", "row", "chunks.*"))
     end = F.get("ends", "place")
     start = F.when(F.col("place") > 0, F.get("ends", F.col("place") - 1)).otherwise(F.lit(0))
     # All chunks are shuffled, so each is no more than its digest and place.
@@ -197,7 +202,7 @@ def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     # order is the exact reverse, equal texts included.
     order = ["after", "digest", "beside", "row", "at"]
     shared = cut_lineage(
-        sides.join(rows, "row").select("row", "text", "sides").mapInPandas(_contexts, side)
+        sides.join(rows, "row").select("row", "packed", "sides").mapInPandas(_contexts, side)
         .repartition("after", "digest", F.substring("beside", 1, 1)).sortWithinPartitions(*order).mapInPandas(_shared, side)
         .sortWithinPartitions(*order, ascending=False).mapInPandas(_shared, side).select("after", "row", "at", "other", "earlier"))
     beside = lambda after, at, name: shared.where(F.col("after") == after).select(
