@@ -5,8 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 from pyspark.sql import functions as F
 
-from rootscope.operators.features import (BACKFILL_FEATURES_SQL, CHANGE_FEATURES_SQL,
-                                          backfill_features, change_features)
+from rootscope.operators.features import (BACKFILL_FEATURES_SQL, CHANGE_FEATURES_SQL, DEFAULT_BUCKET_SECONDS,
+                                          DEFAULT_CHUNK_ROWS, SERIES, assign_chunks, backfill_features, change_features)
 from rootscope.operators.ingest import NORMALIZED_POINTS_SQL, ingest_points
 from tests.conftest import assert_frames_match, duck
 
@@ -55,3 +55,11 @@ def test_short_series_worked_values(spark):
     assert abs(got["value_2_1_stddev"][2] - 8 ** 0.5) < 1e-9
     assert abs(got["value_4_2_stddev"][4] - 2) < 1e-9
     assert list(got["history_rows"]) == [0, 1, 2, 3, 4]
+
+
+def test_busy_series_is_spread_over_tasks(spark):
+    """A series of 600,000 rows is cut into chunks, none of which has most of it."""
+    rows = spark.range(600_000).select(F.lit("queue").alias("measurement"), F.lit("depth").alias("field"),
+                                       F.lit("[]").alias("series_key"), F.timestamp_millis(F.col("id") * 100).alias("ts"))
+    chunks = assign_chunks(rows, SERIES, DEFAULT_CHUNK_ROWS, DEFAULT_BUCKET_SECONDS).groupBy("chunk").count().collect()
+    assert len(chunks) == 3 and max(c["count"] for c in chunks) < 260_000
