@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rootscope.operators.features import backfill_features
-from rootscope.operators.ingest import ingest_points, run_ingest
+from rootscope.operators.ingest import POINTS_TABLE, ingest_points, run_ingest
 from rootscope.operators.scoring import score_values
 from rootscope.plans.incremental import (FEATURES_TABLE, SCORES_TABLE, evaluate_metrics,
                                          feature_lag, transform_metrics)
+from rootscope.sources.sinks import read_partitioned
 from rootscope.sources.tables import read_table
 from tests.conftest import assert_frames_match
 
@@ -23,7 +24,7 @@ def points(spark, small_dir):
 
 
 def _table(spark, path, schema):
-    return spark.read.schema(schema).parquet(path).drop("date").toPandas()
+    return read_partitioned(spark, path, schema).drop("date").toPandas()
 
 
 def test_split_runs_equal_backfill(spark, points, tmp_path):
@@ -86,8 +87,19 @@ def test_ingest_upsert_superset(spark, small_dir, tmp_path):
     run_ingest(spark, raw.sample(fraction=0.5, seed=3), catalog, root)
     stored = run_ingest(spark, raw, catalog, root).drop("date").toPandas()
     run_ingest(spark, raw, catalog, root)
-    again = spark.read.parquet(f"{root}/points").drop("date").toPandas()
+    again = read_partitioned(spark, f"{root}/points", POINTS_TABLE).drop("date").toPandas()
     want = ingest_points(spark, small_dir).toPandas()
     assert_frames_match(stored, want, KEY)
     assert_frames_match(again, want, KEY)
     assert spark.read.parquet(f"{root}/quarantine").count() > 0
+
+
+def test_first_run_stores_its_rows_once(spark, small_dir, tmp_path, monkeypatch):
+    """A new table needs no second copy of the wide rows: nothing but the points is materialised."""
+    from rootscope.plans import incremental
+
+    points = ingest_points(spark, small_dir).cache()
+    monkeypatch.setattr(incremental, "cut_lineage", None)
+    monkeypatch.setattr(incremental, "upsert", None)
+    got = incremental.transform_metrics(spark, points, str(tmp_path / "features"))
+    assert got.count() == points.count()
