@@ -70,3 +70,20 @@ def test_normalization_of_odd_rows(spark):
     assert list(got["n_points"]) == [1, 1, 2]
     bad = quarantine(points, catalog).toPandas()
     assert sorted(bad["reason"]) == ["NaN value", "null value"]
+
+
+def test_sums_of_long_runs_take_few_steps():
+    """500,000 runs of up to 200,000 values each: adding every run up by itself would take minutes."""
+    import time
+
+    import numpy as np
+
+    from rootscope.operators.detectors import run_sums
+
+    end = np.arange(500_000)
+    first, values = np.maximum(end - 200_000, 0), np.ones(500_000)
+    values[7] = 1e300
+    began = time.monotonic()
+    sums = run_sums(values, first, end)
+    assert time.monotonic() - began < 20
+    assert sums[7] == 7 and sums[8] == 1e300 and sums[200_008] == 200_000
