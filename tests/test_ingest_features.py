@@ -63,3 +63,19 @@ def test_busy_series_is_spread_over_tasks(spark):
                                        F.lit("[]").alias("series_key"), F.timestamp_millis(F.col("id") * 100).alias("ts"))
     chunks = assign_chunks(rows, SERIES, DEFAULT_CHUNK_ROWS, DEFAULT_BUCKET_SECONDS).groupBy("chunk").count().collect()
     assert len(chunks) == 3 and max(c["count"] for c in chunks) < 260_000
+
+
+def test_long_series_pass_by_in_batches(spark, small_dir):
+    """Features need no window, which would hold a whole series, and do not depend on how rows are cut into batches."""
+    points = ingest_points(spark, small_dir).cache()
+    assert "Window" not in change_features(points)._jdf.queryExecution().executedPlan().toString()
+    whole = [f(points).toPandas() for f in (backfill_features, change_features)]
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "97")
+    try:
+        pieces = [f(points).toPandas() for f in (backfill_features, change_features)]
+    finally:
+        spark.conf.set(setting, usual)
+    for got, want in zip(pieces, whole):
+        assert_frames_match(got, want, KEY, rtol=1e-9, atol=1e-9)
