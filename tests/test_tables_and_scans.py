@@ -116,3 +116,15 @@ def test_legend_timeline_and_tooltip(spark):
     tip = timeline["cells"][0][0]["tooltip"].split("\n")
     assert tip == ["2018-01-01T18:55:00Z", "a.b - f", "", "Error: 1.50", "Value: 160.00",
                    "Expected: 100.00 +/- 15.00"]
+
+
+def test_newest_rows_are_not_gathered_by_metric(spark, stored):
+    """The cut-off times go to the rows, so older rows of a busy metric are dropped where they lie."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = scans.newest_rows(stored, ["measurement", "field"], 2, ["series_key"])._jdf.queryExecution().executedPlan()
+        assert "BroadcastHashJoin" in plan.toString()
+    finally:
+        spark.conf.set(setting, usual)
